@@ -54,3 +54,53 @@ def top_and_bottom(ranked: DataFrame, k: int, top_label: str, bottom_label: str)
     top = ranked.where(F.col("rank_desc") <= k)
     bottom = ranked.where(F.col("rank_asc") <= k)
     return top.unionByName(bottom).withColumn("category", label)
+
+
+def _reversed(col: Column, data_type) -> Column:
+    """A value whose ascending order is the descending order of ``col`` (non-NULL inputs)."""
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.StringType):
+        # Complement every byte (as hex nibbles) and end with a mark above any hex digit,
+        # so a prefix sorts after its extensions: byte order exactly reversed.
+        hexed = F.hex(F.encode(col, "UTF-8"))
+        return F.concat(F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+    if isinstance(data_type, T.BooleanType):
+        return ~col
+    if isinstance(data_type, T.DateType):
+        return -F.unix_date(col)
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return -F.unix_micros(col.cast("timestamp"))
+    return -col
+
+
+def max_wins_key(df: DataFrame, spec: Sequence[tuple[str, str]]) -> Column:
+    """An orderable struct whose maximum is the first row of an ORDER BY.
+
+    ``spec`` lists (column, direction) with direction one of 'desc_nulls_first',
+    'desc_nulls_last' or 'asc_nulls_last'.  ``max`` over the key (or over a
+    struct led by it) then picks the winning row with an ordinary, mergeable
+    aggregate, which streaming state stores and map-side combine both
+    support, unlike a window.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = []
+    for name, direction in spec:
+        c = F.col(name)
+        if direction == "desc_nulls_first":
+            parts += [c.isNull(), c]
+        elif direction == "desc_nulls_last":
+            parts += [c.isNotNull(), c]
+        elif direction == "asc_nulls_last":
+            parts += [c.isNotNull(), _reversed(c, types[name])]
+        else:
+            raise ValueError(direction)
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
+def best_row_per_key(df: DataFrame, keys: Sequence[str], spec: Sequence[tuple[str, str]],
+                     columns: Sequence[str]) -> DataFrame:
+    """One row per key chosen by ``spec`` as a plain ``max`` aggregation (stream-friendly)."""
+    packed = F.struct(max_wins_key(df, spec).alias("o"), F.struct(*columns).alias("r"))
+    return (df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+            .select(*[F.col(f"_best.r.{c}").alias(c) for c in columns]))

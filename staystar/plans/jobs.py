@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staystar.plans import analyses, dashboards, silver, star
+from staystar.plans import analyses, dashboards, history, silver, star, warehouse
 from staystar.plans.pipeline import WarehouseModel
 from staystar.session import new_workspace, publish
 from staystar.sources.raw import read_sources, scan_monthly_extracts
@@ -248,3 +248,81 @@ def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, root: str) -> Da
 def approx_median_price_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     return dashboards.approx_median_price_by_neighbourhood(m.fact, m.dims)
+
+
+# ---------------------------------------------------------------- history replay
+
+def host_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Host history rebuilt by merging the monthly loads one after another."""
+    return history.host_history_replay(spark, read_sources(spark, root),
+                                       new_workspace(spark, "host_history_replay"))
+
+
+def scd2_close_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Host history from month-by-month state, closing hosts absent from a month."""
+    return history.host_history_month_by_month(spark, read_sources(spark, root),
+                                               new_workspace(spark, "host_history_monthly"))
+
+
+# ---------------------------------------------------------------- data tests
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.not_null_violations(model(spark, root))
+
+
+def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.unique_violations(model(spark, root))
+
+
+def orphan_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.orphan_key_violations(model(spark, root))
+
+
+def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.accepted_value_violations(model(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All declared data tests of a freshly built warehouse, one row per test."""
+    wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
+                            on_quality_failure="warn")
+    return warehouse.quality_report(wh)
+
+
+def output_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
+                            on_quality_failure="warn")
+    return warehouse.output_row_counts(wh)
+
+
+def min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
+    wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
+                            on_quality_failure="warn")
+    return warehouse.min_rows_gate(wh)
+
+
+# ---------------------------------------------------------------- warehouse builds
+# The declared tests include two that the provided extracts always fail (a
+# listing location with no LGA, and lines whose scrape date cannot be
+# read), so these jobs log failed tests instead of stopping; call the
+# ``staystar.plans.warehouse`` functions with on_quality_failure="raise"
+# to stop a build on any failure.
+
+def backfill_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build the whole warehouse in one pass; returns the written fact."""
+    wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
+                            on_quality_failure="warn")
+    return wh.fact
+
+
+def bootstrap_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Start a warehouse from the first month; returns raw table row counts."""
+    return warehouse.bootstrap(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
+                               on_quality_failure="warn")
+
+
+def apply_month_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Load the months one by one (bootstrap, then one apply per month); returns the fact."""
+    wh = warehouse.sequential_build(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
+                                    on_quality_failure="warn")
+    return wh.fact
