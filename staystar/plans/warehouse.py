@@ -4,7 +4,8 @@ Layout under a warehouse folder::
 
     raw/listing_extracts/period=YYYY-MM-01/   raw lines, text only, one partition per monthly file
     raw/<reference source>/                   lga_codes, lga_suburbs, census_g01, census_g02
-    silver/clean_listings/  silver/suburb_bridge/
+    silver/clean_listings/load=NNNN/          clean listings as of each load
+    silver/suburb_bridge/
     history/<dim>/load=NNNN/                  the dimension after each load (dim_host, ...)
     gold/census_population/  gold/census_medians/
     gold/fact_listing_monthly/fact_month=.../
@@ -74,7 +75,7 @@ class StoredWarehouse(WarehouseModel):
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.table("silver/clean_listings")
+        return self.table(f"silver/clean_listings/load={self.load:04d}")
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -304,9 +305,9 @@ def backfill(spark: SparkSession, sources: RawSources, path: str,
     stored_sources = RawSources(spark.read.parquet(f"{path}/raw/listing_extracts"),
                                 *(spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES))
     model = WarehouseModel(stored_sources)
-    publish(model.clean, f"{path}/silver/clean_listings")
-    publish(model.bridge, f"{path}/silver/suburb_bridge")
     last = int(model.lines.agg(F.max("file_order")).first()[0] or 0)
+    publish(model.clean, f"{path}/silver/clean_listings/load={last:04d}")
+    publish(model.bridge, f"{path}/silver/suburb_bridge")
     publish(model.dims.host, f"{path}/history/dim_host/load={last:04d}")
     publish(model.dims.property, f"{path}/history/dim_property/load={last:04d}")
     publish(model.dims.neighbourhood, f"{path}/history/dim_neighbourhood/load={last:04d}")
@@ -343,8 +344,8 @@ def bootstrap(spark: SparkSession, sources: RawSources, path: str,
     first = lines.agg(F.min("period")).first()[0]
     first_lines = scan_monthly_extracts(latest_file_loads(sources.listings)).where(
         F.col("period") == F.lit(first))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    first_lines.select(*RAW_LISTING_COLUMNS).write.mode("overwrite").partitionBy("period") \
+    first_lines.select(*RAW_LISTING_COLUMNS).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("period") \
         .parquet(f"{path}/raw/listing_extracts")
     for name in REFERENCE_SOURCES:
         _text_only(getattr(sources, name)).write.mode("overwrite").parquet(f"{path}/raw/{name}")
@@ -379,21 +380,21 @@ def apply_month(spark: SparkSession, path: str, new_lines: DataFrame,
         raise ValueError(f"month {period} is older than the last applied month {last_period}")
     retry = last_period is not None and period == last_period
     load = last_load if retry else last_load + 1
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    tagged.select(*RAW_LISTING_COLUMNS).write.mode("overwrite").partitionBy("period") \
+    first_month = silver.typed_lines(tagged).agg(F.min(F.trunc("scraped_date", "month"))).first()[0]
+    tagged.select(*RAW_LISTING_COLUMNS).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("period") \
         .parquet(f"{path}/raw/listing_extracts")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    _build_load(spark, path, load, period, on_quality_failure, previous=load - 1)
+    _build_load(spark, path, load, period, on_quality_failure, previous=load - 1, first_month=first_month)
     return StoredWarehouse(spark, path, load)
 
 
 def _build_load(spark: SparkSession, path: str, load: int, period: dt.date, on_quality_failure: str,
-                previous: int | None) -> None:
+                previous: int | None, first_month: dt.date | None = None) -> None:
     """Rebuild silver, advance histories one step and refresh the fact after a raw load."""
     raw = RawSources(spark.read.parquet(f"{path}/raw/listing_extracts"),
                      *(spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES))
     model = WarehouseModel(raw, lines=scan_monthly_extracts(raw.listings.drop("period")))
-    clean_path = f"{path}/silver/clean_listings_load={load:04d}"
+    clean_path = f"{path}/silver/clean_listings/load={load:04d}"
     clean = publish(model.clean, clean_path)
     if load == 1 or previous is None or previous < 1:
         bridge = publish(model.bridge, f"{path}/silver/suburb_bridge")
@@ -415,16 +416,14 @@ def _build_load(spark: SparkSession, path: str, load: int, period: dt.date, on_q
             history = empty_history(current[name], key, attrs)
         merged = scd2_merge(history, current[name], key, attrs)
         publish(with_version_id(merged, key, id_name), f"{path}/history/{name}/load={load:04d}")
-    # Point the stable clean-listings path at this load's copy.
-    spark.read.parquet(clean_path).write.mode("overwrite").parquet(f"{path}/silver/clean_listings")
     wh = StoredWarehouse(spark, path, load)
-    _refresh_fact(spark, path, wh, model.typed, previous)
+    _refresh_fact(spark, path, wh, first_month, previous)
     # The month commits only after its data tests pass (or are tolerated).
     run_quality_gate(StoredWarehouse(spark, path, load), f"load of {period:%m_%Y}.csv", on_quality_failure)
     _commit_load(spark, path, load, period, f"{period:%m_%Y}.csv")
 
 
-def _refresh_fact(spark: SparkSession, path: str, wh: StoredWarehouse, typed: DataFrame,
+def _refresh_fact(spark: SparkSession, path: str, wh: StoredWarehouse, first_month: dt.date | None,
                   previous: int | None) -> None:
     """Recompute the fact months a load can change and overwrite just those partitions.
 
@@ -436,14 +435,11 @@ def _refresh_fact(spark: SparkSession, path: str, wh: StoredWarehouse, typed: Da
     if previous is None or previous < 1:
         fact.write.mode("overwrite").partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly")
         return
-    newest = typed.where(F.col("file_order") == typed.agg(F.max("file_order")).first()[0])
-    first_month = newest.agg(F.min(F.trunc("scraped_date", "month"))).first()[0]
     if first_month is None:
         return
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (fact.where(F.col("fact_month") >= F.lit(first_month))
-     .write.mode("overwrite").partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly"))
 
 
 def resume(spark: SparkSession, path: str, listings: DataFrame,
