@@ -33,20 +33,24 @@ def parse_mixed_date(col: Column | str, strict: bool = True) -> Column:
 
     Only the start of the text is looked at (no trimming), so trailing time
     parts are ignored.  A two-digit year is kept literally (year 20), and an
-    impossible calendar date fails under strict parsing.
+    impossible calendar date fails under strict parsing.  Each value costs
+    one pattern test and one extraction; the parts are cut with plain
+    substring and split operations.
     """
     c = F.col(col) if isinstance(col, str) else col
-    make = F.make_date if strict else F.try_make_date
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(c, pattern, idx).cast("int")
-
-    return (
-        F.when(c.rlike(ISO_DATE_PREFIX),
-               make(part(ISO_DATE_PREFIX, 1), part(ISO_DATE_PREFIX, 2), part(ISO_DATE_PREFIX, 3)))
-        .when(c.rlike(DAY_FIRST_PREFIX),
-              make(part(DAY_FIRST_PREFIX, 3), part(DAY_FIRST_PREFIX, 2), part(DAY_FIRST_PREFIX, 1)))
-    )
+    make = F.make_date if strict else _lenient_date
+    iso = make(F.substring(c, 1, 4).cast("int"), F.substring(c, 6, 2).cast("int"),
+               F.substring(c, 9, 2).cast("int"))
+    day_first = F.split(F.regexp_extract(c, DAY_FIRST_PREFIX, 0), "/")
+    dmy = make(day_first.getItem(2).cast("int"), day_first.getItem(1).cast("int"),
+               day_first.getItem(0).cast("int"))
+    return (F.when(c.rlike(ISO_DATE_PREFIX), iso)
+            .when(F.regexp_extract(c, DAY_FIRST_PREFIX, 0) != F.lit(""), dmy))
+
+
+def _lenient_date(year: Column, month: Column, day: Column) -> Column:
+    """make_date that yields NULL instead of failing on an impossible date."""
+    return F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def clean_text(col: Column | str) -> Column:

@@ -21,7 +21,8 @@ log = logging.getLogger("staystar")
 
 
 def model(spark: SparkSession, root: str) -> WarehouseModel:
-    return WarehouseModel(read_sources(spark, root))
+    """The warehouse model over ``root``, writing shared intermediates to a fresh workspace."""
+    return WarehouseModel(read_sources(spark, root), workspace=new_workspace(spark, "model"))
 
 
 # ---------------------------------------------------------------- silver

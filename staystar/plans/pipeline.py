@@ -13,13 +13,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from staystar.plans import marts, silver, star
+from staystar.session import publish
 from staystar.sources.raw import RawSources, scan_monthly_extracts
 
 
 class WarehouseModel:
-    def __init__(self, sources: RawSources, lines: DataFrame | None = None):
+    def __init__(self, sources: RawSources, lines: DataFrame | None = None, workspace: str | None = None):
         self.sources = sources
         self._lines = lines
+        self.workspace = workspace
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -32,7 +34,16 @@ class WarehouseModel:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return silver.ranked_observations(self.typed)
+        """Ranked observations; written once to the workspace when there is one.
+
+        Clean listings and the three histories all start from them, and
+        each reads only the columns it needs from the written table instead
+        of scanning and parsing the raw lines again.
+        """
+        ranked = silver.ranked_observations(self.typed)
+        if self.workspace is None:
+            return ranked
+        return publish(ranked, f"{self.workspace}/ranked_observations")
 
     @cached_property
     def clean(self) -> DataFrame:
