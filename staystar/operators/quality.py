@@ -115,6 +115,7 @@ def min_rows_gate(counts: DataFrame, minimums: dict[str, int]) -> DataFrame:
     """(relation, row_count, minimum, ok) for each relation with a minimum."""
     spark = counts.sparkSession
     mins = spark.createDataFrame([(k, int(v)) for k, v in minimums.items()], "relation string, minimum bigint")
+    # One row per checked relation: a broadcast bounded by the configuration.
     return (counts.join(F.broadcast(mins), "relation", "inner")
             .select("relation", "row_count", "minimum", (F.col("row_count") >= F.col("minimum")).alias("ok"))
             .orderBy("relation"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from staystar.functions import parsing as P
 from staystar.functions.measures import percent
-from staystar.operators.joins import trailing_months
+from staystar.operators.joins import bounded_broadcast, trailing_months
 from staystar.operators.ranking import best_per_group, rank_both_ends, top_and_bottom, top_k
 from staystar.plans import silver
 from staystar.plans.star import Dimensions, known
@@ -71,7 +71,7 @@ def lga_revenue_extremes(fact: DataFrame, dims: Dimensions, g01: DataFrame, g02:
     ranked = rank_both_ends(eligible, "rev_per_active_exact", ["lga_code"])
     picked = top_and_bottom(ranked, k, f"Top {k}", f"Bottom {k}")
     profile = silver.lga_age_profile(g01, g02).withColumnRenamed("lga_code", "_code")
-    joined = picked.join(F.broadcast(profile), P.digits_code(picked["lga_code"]) == profile["_code"], "left")
+    joined = picked.join(bounded_broadcast(profile), P.digits_code(picked["lga_code"]) == profile["_code"], "left")
     return joined.orderBy("rank_desc").select(
         "category", "lga_name", "lga_code",
         F.round("rev_per_active_exact", 2).cast("decimal(38,2)").alias("rev_per_active_listing"),
@@ -109,7 +109,7 @@ def age_revenue_correlation(fact: DataFrame, dims: Dimensions, g02: DataFrame,
               .where(F.col("revenue").isNotNull()))
     census = silver.census_medians(g02).select(
         P.digits_code("lga_code").alias("_code"), F.col("median_age").cast("decimal(18,4)").alias("x"))
-    data = points.join(F.broadcast(census), P.digits_code(points["lga_code"]) == census["_code"], "inner")
+    data = points.join(bounded_broadcast(census), P.digits_code(points["lga_code"]) == census["_code"], "inner")
     return pearson(data.withColumn("y", F.col("rev_per_active_exact")), "x", "y")
 
 
@@ -121,6 +121,7 @@ def best_listing_configuration(fact: DataFrame, dims: Dimensions, k: int = 5,
         "neighbourhood_dim_id", "inner")
     ranked = revenue_per_active(window, ["listing_neighbourhood"])
     top = top_k(ranked, "rev_per_active_exact", k, ["listing_neighbourhood"]).select("listing_neighbourhood")
+    # ``top`` holds k rows: a broadcast bounded by the parameter.
     configs = (window.join(F.broadcast(top), "listing_neighbourhood", "left_semi")
                .join(dims.property.select("property_dim_id", "property_type", "room_type", "accommodates"),
                      "property_dim_id", "inner")
@@ -185,7 +186,7 @@ def mortgage_coverage(fact: DataFrame, dims: Dimensions, g02: DataFrame, by_host
     mortgage = silver.census_medians(g02).select(
         P.digits_code("lga_code").alias("_code"),
         (F.col("median_mortgage_repay_monthly").cast("decimal(18,4)") * F.lit(12)).alias("_annual"))
-    joined = revenue.join(F.broadcast(mortgage), P.digits_code(revenue["lga_code"]) == mortgage["_code"],
+    joined = revenue.join(bounded_broadcast(mortgage), P.digits_code(revenue["lga_code"]) == mortgage["_code"],
                           "inner")
     covered = F.col("revenue") >= F.col("_annual")
     out = joined.groupBy("lga_name").agg(
@@ -217,8 +218,8 @@ def revenue_demographics_regression(spark: SparkSession, fact: DataFrame, dims:
     income = silver.census_medians(g02).select(
         P.digits_code("lga_code").alias("_code"),
         F.col("median_weekly_household_income").cast("decimal(18,4)").alias("median_weekly_household_income"))
-    rows = (label.join(F.broadcast(profile), P.digits_code(label["lga_code"]) == profile["lga_code"], "inner")
-            .join(F.broadcast(income), profile["lga_code"] == income["_code"], "inner")
+    rows = (label.join(bounded_broadcast(profile), P.digits_code(label["lga_code"]) == profile["lga_code"], "inner")
+            .join(bounded_broadcast(income), profile["lga_code"] == income["_code"], "inner")
             .select(F.col("rev_per_active").alias("y"),
                     *[F.col(f).cast("double").alias(f) for f in REGRESSION_FEATURES])
             .dropna())

@@ -52,6 +52,7 @@ def _latest_mart_month(mart: DataFrame, month) -> DataFrame:
     if month is not None:
         return mart.where(F.col("month_year") == F.lit(_month(month)))
     latest = mart.agg(F.max("month_year").alias("_m"))
+    # One row: the latest month.
     return mart.join(F.broadcast(latest), F.col("month_year") == F.col("_m")).drop("_m")
 
 

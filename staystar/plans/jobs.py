@@ -79,24 +79,24 @@ def current_lgas(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def _publish_dim(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return publish(df, f"{new_workspace(spark, name)}/{name}")
-
-
 def dim_host(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_dim(spark, model(spark, root).dims.host, "dim_host")
+    """All host versions; published as the host history table."""
+    return model(spark, root).dims.host
 
 
 def dim_property(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_dim(spark, model(spark, root).dims.property, "dim_property")
+    """All property configuration versions; published as the property history table."""
+    return model(spark, root).dims.property
 
 
 def dim_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_dim(spark, model(spark, root).dims.neighbourhood, "dim_neighbourhood")
+    """All neighbourhood versions; published as the neighbourhood history table."""
+    return model(spark, root).dims.neighbourhood
 
 
 def dim_lga(spark: SparkSession, root: str) -> DataFrame:
-    return _publish_dim(spark, model(spark, root).dims.lga, "dim_lga")
+    """The LGA versions from the bridge; published as the LGA history table."""
+    return model(spark, root).dims.lga
 
 
 # ---------------------------------------------------------------- star
@@ -122,10 +122,9 @@ def warn_on_repeated_grain(fact: DataFrame) -> int:
 
 def fact_listing_monthly(spark: SparkSession, root: str) -> DataFrame:
     """The monthly fact, published partitioned by month, with a grain warning."""
-    fact = publish(model(spark, root).fact, f"{new_workspace(spark, 'fact')}/fact_listing_monthly",
-                   partition_by=["fact_month"])
+    fact = model(spark, root).fact
     warn_on_repeated_grain(fact)
-    return fact.select(*star.FACT_COLUMNS)
+    return fact
 
 
 def fact_grain_check(spark: SparkSession, root: str) -> DataFrame:

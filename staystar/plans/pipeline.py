@@ -1,9 +1,12 @@
-"""The warehouse model graph, built lazily from the raw sources.
-
-``WarehouseModel`` wires the layers together; each attribute is a lazy
-DataFrame computed on first use, so one query plan holds exactly the
-lineage it needs and Spark reuses shared shuffles inside it.  Jobs that
-publish tables replace attributes with their written copies.
+"""The warehouse model graph, built from the raw sources on demand.
+
+``WarehouseModel`` wires the layers together; each attribute is computed
+on first use.  Without a workspace every attribute is a lazy DataFrame, so
+one query plan holds the whole lineage.  With a workspace (a folder under
+the shared checkpoint folder) the relations with many consumers - ranked
+observations, the four dimensions and the fact - are written there once
+as Parquet and read back, which cuts lineage and lets each consumer read
+only its columns.
 """
 
 from __future__ import annotations
@@ -40,10 +43,7 @@ class WarehouseModel:
         each reads only the columns it needs from the written table instead
         of scanning and parsing the raw lines again.
         """
-        ranked = silver.ranked_observations(self.typed)
-        if self.workspace is None:
-            return ranked
-        return publish(ranked, f"{self.workspace}/ranked_observations")
+        return self._written(silver.ranked_observations(self.typed), "ranked_observations")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -57,9 +57,19 @@ class WarehouseModel:
     def current_lgas(self) -> DataFrame:
         return silver.current_lgas(self.bridge)
 
+    def _written(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """``df`` itself, or its written copy when the model has a workspace."""
+        if self.workspace is None:
+            return df
+        return publish(df, f"{self.workspace}/{name}", partition_by)
+
     @cached_property
     def dims(self) -> star.Dimensions:
-        return star.build_dimensions(self.ranked, self.bridge)
+        d = star.build_dimensions(self.ranked, self.bridge)
+        return star.Dimensions(host=self._written(d.host, "dim_host"),
+                               property=self._written(d.property, "dim_property"),
+                               neighbourhood=self._written(d.neighbourhood, "dim_neighbourhood"),
+                               lga=self._written(d.lga, "dim_lga"))
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -67,7 +77,8 @@ class WarehouseModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_listing_monthly(self.clean, self.bridge, self.dims)
+        fact = star.fact_listing_monthly(self.clean, self.bridge, self.dims)
+        return self._written(fact, "fact_listing_monthly", ["fact_month"]).select(*star.FACT_COLUMNS)
 
     @cached_property
     def mart_listing_neighbourhood(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staystar.functions import parsing as P
 from staystar.functions.measures import decimal_mean
-from staystar.operators.joins import UNKNOWN_MEMBER, point_in_time_join
+from staystar.operators.joins import UNKNOWN_MEMBER, bounded_broadcast, point_in_time_join
 from staystar.operators.scd2 import scd2_history, with_version_id
 from staystar.plans import silver
 
@@ -124,17 +124,17 @@ def resolve_lga(df: DataFrame, name_col: str, names: DataFrame, suburbs: DataFra
 
     Both lookups are left joins, so a suburb listed under several LGAs
     repeats the row even when the LGA name matched.  The lookups come from
-    the fixed-size geography lists and are broadcast.
+    the fixed-size geography lists; callers broadcast them after a size check.
     """
     keyed = df.withColumn("_norm", P.normalize_name(name_col))
-    joined = (keyed.join(F.broadcast(names), "_norm", "left")
-              .join(F.broadcast(suburbs), "_norm", "left"))
+    joined = keyed.join(names, "_norm", "left").join(suburbs, "_norm", "left")
     return (joined.withColumn(out, F.coalesce("_name_code", "_suburb_code"))
             .drop("_norm", "_name_code", "_suburb_code"))
 
 
 def resolve_listing_lgas(rollup: DataFrame, bridge: DataFrame, current_lgas: DataFrame) -> DataFrame:
     names, suburbs = lga_lookups(bridge, current_lgas)
+    names, suburbs = bounded_broadcast(names), bounded_broadcast(suburbs)
     r = resolve_lga(rollup, "listing_neighbourhood", names, suburbs, "listing_lga_code")
     return resolve_lga(r, "host_neighbourhood", names, suburbs, "host_lga_code")
 
