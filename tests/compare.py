@@ -26,7 +26,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
+        return float(f"{v:.{digits + 3}g}")
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
