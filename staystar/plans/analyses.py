@@ -9,13 +9,14 @@ unpartitioned windows stay small whatever the fact size.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staystar.functions import parsing as P
-from staystar.functions.measures import percent
-from staystar.operators.joins import bounded_broadcast, trailing_months
+from staystar.operators.aggregates import (distinct_per_group, groups_by_cardinality, share_of_total,
+                                           threshold_coverage)
+from staystar.operators.joins import bounded_broadcast, restrict_to_keys, trailing_months
 from staystar.operators.ranking import best_per_group, rank_both_ends, top_and_bottom, top_k
 from staystar.plans import silver
 from staystar.plans.star import Dimensions, known
@@ -26,8 +27,7 @@ DISTRIBUTED = "Distributed (Multiple LGAs)"
 
 def _active_listings(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct active listings per key, combined per (key, listing) first."""
-    return (rows.where("active_flag").select(*keys, "listing_id").distinct()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("active_listings")))
+    return distinct_per_group(rows, keys, "listing_id", "active_listings", where=F.col("active_flag"))
 
 
 def revenue_per_active(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -122,7 +122,7 @@ def best_listing_configuration(fact: DataFrame, dims: Dimensions, k: int = 5,
     ranked = revenue_per_active(window, ["listing_neighbourhood"])
     top = top_k(ranked, "rev_per_active_exact", k, ["listing_neighbourhood"]).select("listing_neighbourhood")
     # ``top`` holds k rows: a broadcast bounded by the parameter.
-    configs = (window.join(F.broadcast(top), "listing_neighbourhood", "left_semi")
+    configs = (restrict_to_keys(window, F.broadcast(top), ["listing_neighbourhood"])
                .join(dims.property.select("property_dim_id", "property_type", "room_type", "accommodates"),
                      "property_dim_id", "inner")
                .groupBy("listing_neighbourhood", "property_type", "room_type", "accommodates")
@@ -151,18 +151,15 @@ def host_concentration(fact: DataFrame, dims: Dimensions, by_host_id: bool = Fal
     """
     window = known(trailing_months(fact, n=months), "listing_lga_dim_id").where("active_flag")
     rows = _host_column(window, dims, by_host_id)
-    triples = rows.select("host", "listing_id", "listing_lga_dim_id").distinct()
-    per_host = triples.groupBy("host").agg(
-        F.count_distinct("listing_id").alias("listings"),
-        F.count_distinct("listing_lga_dim_id").alias("lgas"))
-    typed = (per_host.where(F.col("listings") > 1)
-             .withColumn("distribution_type",
-                         F.when(F.col("lgas") == 1, F.lit(CONCENTRATED)).otherwise(F.lit(DISTRIBUTED))))
-    counts = typed.groupBy("distribution_type").agg(F.count(F.lit(1)).alias("host_count"))
-    # At most two rows: the grand-total window is over the aggregate, never over hosts.
-    total = F.sum("host_count").over(Window.partitionBy())
-    return counts.select("distribution_type", F.col("host_count").cast("bigint"),
-                         percent(F.col("host_count"), total).alias("percentage"))
+    listings = distinct_per_group(rows, ["host"], "listing_id", "listings")
+    lgas = distinct_per_group(rows, ["host"], "listing_lga_dim_id", "lgas")
+    # Both sides are keyed and partitioned by host, so the join adds no shuffle.
+    per_host = listings.where(F.col("listings") > 1).join(lgas, "host", "inner")
+    typed = per_host.withColumn(
+        "distribution_type", F.when(F.col("lgas") == 1, F.lit(CONCENTRATED)).otherwise(F.lit(DISTRIBUTED)))
+    counts = typed.groupBy("distribution_type").agg(F.count(F.lit(1)).cast("bigint").alias("host_count"))
+    # At most two rows: the grand total is a window over the aggregate, never over hosts.
+    return share_of_total(counts, "host_count").select("distribution_type", "host_count", "percentage")
 
 
 def mortgage_coverage(fact: DataFrame, dims: Dimensions, g02: DataFrame, by_host_id: bool = False,
@@ -174,11 +171,10 @@ def mortgage_coverage(fact: DataFrame, dims: Dimensions, g02: DataFrame, by_host
     and name are independent maxima.
     """
     window = _host_column(trailing_months(fact, n=months), dims, by_host_id)
-    singles = (window.where("active_flag").select("host", "listing_id").distinct()
-               .groupBy("host").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
-               .select("host"))
+    singles = groups_by_cardinality(window.where("active_flag"), "host", "listing_id",
+                                    lambda n: n == 1).select("host")
     lga = dims.lga.select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_code", "lga_name")
-    revenue = (window.join(singles, "host", "left_semi")
+    revenue = (restrict_to_keys(window, singles, ["host"])
                .join(lga, "listing_lga_dim_id", "inner")
                .groupBy("host")
                .agg(F.max("lga_code").alias("lga_code"), F.max("lga_name").alias("lga_name"),
@@ -188,14 +184,9 @@ def mortgage_coverage(fact: DataFrame, dims: Dimensions, g02: DataFrame, by_host
         (F.col("median_mortgage_repay_monthly").cast("decimal(18,4)") * F.lit(12)).alias("_annual"))
     joined = revenue.join(bounded_broadcast(mortgage), P.digits_code(revenue["lga_code"]) == mortgage["_code"],
                           "inner")
-    covered = F.col("revenue") >= F.col("_annual")
-    out = joined.groupBy("lga_name").agg(
-        F.count(F.lit(1)).alias("total_single_hosts"),
-        F.count_if(covered).alias("hosts_covering_mortgage"))
-    return (out.select("lga_name", F.col("total_single_hosts").cast("bigint"),
-                       F.col("hosts_covering_mortgage").cast("bigint"),
-                       percent("hosts_covering_mortgage", "total_single_hosts").alias("pct_covering"))
-            .orderBy(F.col("pct_covering").desc_nulls_first(), F.col("lga_name").asc_nulls_last()))
+    out = threshold_coverage(joined, ["lga_name"], "revenue", "_annual",
+                             "total_single_hosts", "hosts_covering_mortgage", "pct_covering")
+    return out.orderBy(F.col("pct_covering").desc_nulls_first(), F.col("lga_name").asc_nulls_last())
 
 
 REGRESSION_FEATURES = ["median_age", "avg_household_size", "median_weekly_household_income",

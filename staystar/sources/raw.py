@@ -75,3 +75,12 @@ def scan_monthly_extracts(lines: DataFrame, exclude: tuple[str, ...] = ()) -> Da
     # One row per monthly file: bounded by the number of months, never by lines.
     return tagged.join(F.broadcast(ranked), "period").select(
         *LISTING_COLUMNS, "source_file", "landed_at", "period", "file_order")
+
+
+def register_raw_views(spark: SparkSession, root: str) -> RawSources:
+    """Expose the raw tables as temporary views under their own names for ad-hoc SQL."""
+    sources = read_sources(spark, root)
+    for name, df in zip(RAW_TABLES, (sources.listings, sources.lga_codes, sources.lga_suburbs,
+                                     sources.census_g01, sources.census_g02)):
+        df.createOrReplaceTempView(name)
+    return sources
