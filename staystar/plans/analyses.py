@@ -242,3 +242,21 @@ def revenue_demographics_regression(spark: SparkSession, fact: DataFrame, dims:
                            T.StructField("r2", T.DoubleType()),
                            T.StructField("n_rows", T.LongType())])
     return spark.createDataFrame([(t, c, r2, n) for t, c in zip(terms, coefs)], schema)
+
+
+def room_type_revenue_by_lga(fact: DataFrame, dims: Dimensions, months: int = 12) -> DataFrame:
+    """Revenue per active listing by listing LGA and room type over the trailing window.
+
+    Compares entire homes, private, shared and hotel rooms region by region.
+    Rows with an unknown listing LGA or property version are left out (inner
+    joins); revenue counts every row and active listings are distinct.
+    """
+    window = known(trailing_months(fact, n=months), "listing_lga_dim_id")
+    rows = (window
+            .join(dims.property.select("property_dim_id", "room_type"), "property_dim_id", "inner")
+            .join(dims.lga.select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_name"),
+                  "listing_lga_dim_id", "inner"))
+    per = revenue_per_active(rows, ["lga_name", "room_type"])
+    return per.select("lga_name", "room_type", F.col("active_listings"),
+                      F.col("revenue").cast("decimal(22,2)").alias("revenue"),
+                      F.round("rev_per_active_exact", 2).cast("decimal(22,2)").alias("rev_per_active_listing"))

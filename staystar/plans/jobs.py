@@ -326,3 +326,8 @@ def apply_month_extract(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse.sequential_build(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
                                     on_quality_failure="warn")
     return wh.fact
+
+
+def room_type_revenue_by_lga(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return analyses.room_type_revenue_by_lga(m.fact, m.dims)
