@@ -39,12 +39,16 @@ def trailing_months(df: DataFrame, month_col: str = "fact_month", n: int = 12) -
     """Rows whose month lies in the ``n`` months ending at the latest month in the data.
 
     The window is anchored on ``max(month_col)``, never on today's date.  The
-    bound is one aggregate row, joined as a broadcast scalar.
+    latest month is fetched first (one small aggregate) and the window is
+    applied as a filter on literals, so a fact stored partitioned by month
+    is pruned to the window's partitions at the scan.
     """
-    bounds = df.agg(F.max(month_col).alias("_hi")).select(
-        F.add_months(F.trunc("_hi", "month"), -(n - 1)).alias("_lo"), "_hi")
-    return (df.join(F.broadcast(bounds), F.col(month_col).between(F.col("_lo"), F.col("_hi")))
-            .drop("_lo", "_hi"))
+    latest = df.agg(F.max(month_col)).first()[0]
+    if latest is None:
+        return df.where(F.lit(False))
+    hi = F.lit(latest)
+    lo = F.add_months(F.trunc(hi, "month"), -(n - 1))
+    return df.where(F.col(month_col).between(lo, hi))
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
