@@ -9,7 +9,7 @@ Layout under a warehouse folder::
     history/<dim>/load=NNNN/                  the dimension after each load (dim_host, ...)
     gold/census_population/  gold/census_medians/
     gold/fact_listing_monthly/fact_month=.../
-    loads/load=NNNN/                          commit record of each completed monthly load
+    loads/load=N/                             commit record of each completed monthly load
 
 ``backfill`` builds everything from all monthly files in one pass.
 ``bootstrap`` starts a warehouse from the first month, ``apply_month`` adds
@@ -126,9 +126,15 @@ def last_committed_period(spark: SparkSession, path: str) -> dt.date | None:
     return loads.agg(F.max("period")).first()[0]
 
 
+def _commit_loads(spark: SparkSession, path: str, loads: list[tuple[int, dt.date, str]]) -> None:
+    """Record completed loads (load number, period, file); rewriting a load replaces its record."""
+    (spark.createDataFrame(loads, "load int, period date, source_file string")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load")
+     .parquet(f"{path}/loads"))
+
+
 def _commit_load(spark: SparkSession, path: str, load: int, period: dt.date, source_file: str) -> None:
-    spark.createDataFrame([(load, period, source_file)], "load int, period date, source_file string") \
-        .write.mode("overwrite").parquet(f"{path}/loads/load={load:04d}")
+    _commit_loads(spark, path, [(load, period, source_file)])
 
 
 # ---------------------------------------------------------------- quality
@@ -318,8 +324,7 @@ def backfill(spark: SparkSession, sources: RawSources, path: str,
     fact = star.fact_listing_monthly(wh.clean, wh.bridge, wh.dims)
     fact.write.mode("overwrite").partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly")
     periods = model.lines.groupBy("file_order", "period").agg(F.min("source_file").alias("source_file")).collect()
-    for r in periods:
-        _commit_load(spark, path, int(r["file_order"]), r["period"], r["source_file"])
+    _commit_loads(spark, path, [(int(r["file_order"]), r["period"], r["source_file"]) for r in periods])
     wh = StoredWarehouse(spark, path, last)
     run_quality_gate(wh, "backfill", on_quality_failure)
     wh.register_views()
