@@ -40,40 +40,49 @@ def clean_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
+    """How raw lines collapse per (listing, scrape date): line count, distinct scrape ids, the winner."""
     return silver.dedupe_observations(model(spark, root).typed)
 
 
 def suburb_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Suburbs mapped to LGA codes on normalised LGA names; published as the bridge table."""
     m = model(spark, root)
     return publish(m.bridge, f"{new_workspace(spark, 'suburb_bridge')}/suburb_bridge")
 
 
 def census_population(spark: SparkSession, root: str) -> DataFrame:
+    """Population columns of census G01 under warehouse names, values as text."""
     return model(spark, root).census_population
 
 
 def census_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Median columns of census G02 under warehouse names, values as text."""
     return model(spark, root).census_medians
 
 
 def lga_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each census area's persons in four age groups, with median age and household size."""
     s = read_sources(spark, root)
     return silver.lga_age_profile(s.census_g01, s.census_g02)
 
 
 def current_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest clean observation of every host."""
     return silver.current_hosts(model(spark, root).clean)
 
 
 def current_properties(spark: SparkSession, root: str) -> DataFrame:
+    """The latest attributes of every property configuration key."""
     return silver.current_properties(model(spark, root).clean)
 
 
 def current_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
+    """The latest spelling of every neighbourhood key."""
     return silver.current_neighbourhoods(model(spark, root).clean)
 
 
 def current_lgas(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct LGA codes and names of the bridge, stamped with the fixed 1900 time."""
     return model(spark, root).current_lgas
 
 
@@ -102,10 +111,12 @@ def dim_lga(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- star
 
 def listing_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listing and month: activity, mean price and rating, stays and revenue."""
     return model(spark, root).rollup
 
 
 def resolve_listing_lgas(spark: SparkSession, root: str) -> DataFrame:
+    """LGA codes of each listing-month's listing and host locations (name first, then suburb)."""
     m = model(spark, root)
     return star.resolve_listing_lgas(m.rollup, m.bridge, m.current_lgas).select(
         "listing_id", "fact_month", "listing_lga_code", "host_lga_code")
@@ -128,10 +139,12 @@ def fact_listing_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_grain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Listing-months that repeat in the fact, with how many LGA ids caused it."""
     return star.fact_grain_check(model(spark, root).fact)
 
 
 def trailing_window_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the twelve months ending at the latest month in the data."""
     from staystar.operators.joins import trailing_months
     return trailing_months(model(spark, root).fact, n=12)
 
@@ -139,60 +152,72 @@ def trailing_window_fact(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def mart_listing_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly KPIs per listing neighbourhood."""
     return model(spark, root).mart_listing_neighbourhood
 
 
 def mart_property_type(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly KPIs per property type, room type and capacity."""
     return model(spark, root).mart_property_type
 
 
 def mart_host_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly distinct hosts and estimated revenue per host LGA."""
     return model(spark, root).mart_host_neighbourhood
 
 
 # ---------------------------------------------------------------- analyses
 
 def lga_revenue_per_active(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per active listing of each known listing LGA over the trailing year."""
     m = model(spark, root)
     return analyses.lga_revenue_per_active(m.fact, m.dims).drop("rev_per_active_exact")
 
 
 def lga_revenue_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Top and bottom three LGAs by revenue per active listing, with demographics."""
     m = model(spark, root)
     return analyses.lga_revenue_extremes(m.fact, m.dims, m.sources.census_g01, m.sources.census_g02)
 
 
 def age_revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of LGA median age with neighbourhood revenue per active listing."""
     m = model(spark, root)
     return analyses.age_revenue_correlation(m.fact, m.dims, m.sources.census_g02)
 
 
 def best_listing_configuration(spark: SparkSession, root: str) -> DataFrame:
+    """Configuration with the most stays in each of the five top-earning neighbourhoods."""
     m = model(spark, root)
     return analyses.best_listing_configuration(m.fact, m.dims)
 
 
 def host_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Multi-listing host versions whose active listings sit in one LGA versus several."""
     m = model(spark, root)
     return analyses.host_concentration(m.fact, m.dims)
 
 
 def host_concentration_by_host_id(spark: SparkSession, root: str) -> DataFrame:
+    """Host concentration counting real host ids instead of host versions."""
     m = model(spark, root)
     return analyses.host_concentration(m.fact, m.dims, by_host_id=True)
 
 
 def mortgage_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per LGA, single-listing host versions earning a year of the median mortgage."""
     m = model(spark, root)
     return analyses.mortgage_coverage(m.fact, m.dims, m.sources.census_g02)
 
 
 def mortgage_coverage_by_host_id(spark: SparkSession, root: str) -> DataFrame:
+    """Mortgage coverage counting real host ids instead of host versions."""
     m = model(spark, root)
     return analyses.mortgage_coverage(m.fact, m.dims, m.sources.census_g02, by_host_id=True)
 
 
 def revenue_demographics_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares fit of LGA revenue per active listing on census demographics."""
     m = model(spark, root)
     return analyses.revenue_demographics_regression(spark, m.fact, m.dims, m.sources.census_g01,
                                                     m.sources.census_g02)
@@ -201,51 +226,63 @@ def revenue_demographics_regression(spark: SparkSession, root: str) -> DataFrame
 # ---------------------------------------------------------------- dashboards
 
 def kpi_active_listings(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Distinct active listings in the fact, optionally in one month."""
     return dashboards.kpi_active_listings(model(spark, root).fact, month)
 
 
 def kpi_estimated_revenue(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Total estimated revenue in the fact, optionally in one month."""
     return dashboards.kpi_estimated_revenue(model(spark, root).fact, month)
 
 
 def active_listings_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active listings per month."""
     return dashboards.active_listings_trend(model(spark, root).fact)
 
 
 def neighbourhood_revenue(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Revenue per active listing by neighbourhood for the latest (or a given) mart month."""
     return dashboards.neighbourhood_revenue(model(spark, root).mart_listing_neighbourhood, month)
 
 
 def neighbourhood_median_price(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Median active price by neighbourhood for the latest (or a given) mart month."""
     return dashboards.neighbourhood_median_price(model(spark, root).mart_listing_neighbourhood, month)
 
 
 def neighbourhood_superhost_rate(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Superhost rate by neighbourhood for the latest (or a given) mart month."""
     return dashboards.neighbourhood_superhost_rate(model(spark, root).mart_listing_neighbourhood, month)
 
 
 def host_lga_revenue(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Mean estimated revenue per host by host LGA across months."""
     return dashboards.host_lga_revenue(model(spark, root).mart_host_neighbourhood, month)
 
 
 def property_type_performance(spark: SparkSession, root: str, month=None, accommodates=None) -> DataFrame:
+    """Mean revenue per active listing by property and room type across months."""
     return dashboards.property_type_performance(model(spark, root).mart_property_type, month, accommodates)
 
 
 def occupancy_by_property(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Total stays by property configuration across months."""
     return dashboards.occupancy_by_property(model(spark, root).mart_property_type, month)
 
 
 def fact_slice(spark: SparkSession, root: str, month=None, active=None) -> DataFrame:
+    """Fact rows filtered by optional month and activity."""
     return dashboards.fact_slice(model(spark, root).fact, month, active)
 
 
 def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct hosts and active listings per neighbourhood-month."""
     m = model(spark, root)
     return dashboards.approx_distinct_hosts_by_neighbourhood(m.fact, m.dims)
 
 
 def approx_median_price_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Quantile-summary median of active prices per neighbourhood-month."""
     m = model(spark, root)
     return dashboards.approx_median_price_by_neighbourhood(m.fact, m.dims)
 
@@ -267,18 +304,22 @@ def scd2_close_missing(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- data tests
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of every declared not-null column."""
     return warehouse.not_null_violations(model(spark, root))
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key values occurring more than once where uniqueness is declared."""
     return warehouse.unique_violations(model(spark, root))
 
 
 def orphan_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Fact foreign keys with no dimension row, per relationship."""
     return warehouse.orphan_key_violations(model(spark, root))
 
 
 def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Boolean columns holding values other than true and false."""
     return warehouse.accepted_value_violations(model(spark, root))
 
 
@@ -290,12 +331,14 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def output_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the main relations of a freshly built warehouse."""
     wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
                             on_quality_failure="warn")
     return warehouse.output_row_counts(wh)
 
 
 def min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts against their minimums; raises when a relation is below its minimum."""
     wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
                             on_quality_failure="warn")
     return warehouse.min_rows_gate(wh)
@@ -329,5 +372,6 @@ def apply_month_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def room_type_revenue_by_lga(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per active listing by listing LGA and room type over the trailing year."""
     m = model(spark, root)
     return analyses.room_type_revenue_by_lga(m.fact, m.dims)
