@@ -99,7 +99,7 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
 def age_revenue_correlation(fact: DataFrame, dims: Dimensions, g02: DataFrame,
                             months: int = 12) -> DataFrame:
     """Correlation between an LGA's median age and neighbourhood revenue per active listing."""
-    window = known(trailing_months(fact, n=months), "listing_lga_dim_id")
+    window = known(known(trailing_months(fact, n=months), "listing_lga_dim_id"), "neighbourhood_dim_id")
     rows = (window
             .join(dims.neighbourhood.select("neighbourhood_dim_id", "listing_neighbourhood"),
                   "neighbourhood_dim_id", "inner")
@@ -116,13 +116,13 @@ def age_revenue_correlation(fact: DataFrame, dims: Dimensions, g02: DataFrame,
 def best_listing_configuration(fact: DataFrame, dims: Dimensions, k: int = 5,
                                months: int = 12) -> DataFrame:
     """For the top ``k`` neighbourhoods by revenue per active listing, the configuration with most stays."""
-    window = trailing_months(fact, n=months).join(
+    window = known(trailing_months(fact, n=months), "neighbourhood_dim_id").join(
         dims.neighbourhood.select("neighbourhood_dim_id", "listing_neighbourhood"),
         "neighbourhood_dim_id", "inner")
     ranked = revenue_per_active(window, ["listing_neighbourhood"])
     top = top_k(ranked, "rev_per_active_exact", k, ["listing_neighbourhood"]).select("listing_neighbourhood")
     # ``top`` holds k rows: a broadcast bounded by the parameter.
-    configs = (restrict_to_keys(window, F.broadcast(top), ["listing_neighbourhood"])
+    configs = (known(restrict_to_keys(window, F.broadcast(top), ["listing_neighbourhood"]), "property_dim_id")
                .join(dims.property.select("property_dim_id", "property_type", "room_type", "accommodates"),
                      "property_dim_id", "inner")
                .groupBy("listing_neighbourhood", "property_type", "room_type", "accommodates")
@@ -251,7 +251,7 @@ def room_type_revenue_by_lga(fact: DataFrame, dims: Dimensions, months: int = 12
     Rows with an unknown listing LGA or property version are left out (inner
     joins); revenue counts every row and active listings are distinct.
     """
-    window = known(trailing_months(fact, n=months), "listing_lga_dim_id")
+    window = known(known(trailing_months(fact, n=months), "listing_lga_dim_id"), "property_dim_id")
     rows = (window
             .join(dims.property.select("property_dim_id", "room_type"), "property_dim_id", "inner")
             .join(dims.lga.select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_name"),

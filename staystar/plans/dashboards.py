@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staystar.plans.star import Dimensions
+from staystar.plans.star import Dimensions, known
 
 
 def _filtered(df: DataFrame, **equals) -> DataFrame:
@@ -101,7 +101,8 @@ def fact_slice(fact: DataFrame, month=None, active: bool | None = None) -> DataF
 def _mart_rows(fact: DataFrame, dims: Dimensions) -> DataFrame:
     host = dims.host.select("host_dim_id")
     neigh = dims.neighbourhood.select("neighbourhood_dim_id", "listing_neighbourhood")
-    return (fact.join(host, "host_dim_id", "inner").join(neigh, "neighbourhood_dim_id", "inner")
+    rows = known(known(fact, "host_dim_id"), "neighbourhood_dim_id")
+    return (rows.join(host, "host_dim_id", "inner").join(neigh, "neighbourhood_dim_id", "inner")
             .withColumnRenamed("fact_month", "month_year"))
 
 

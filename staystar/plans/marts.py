@@ -46,7 +46,6 @@ def kpi_mart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     level = _listing_level(rows, keys)
     g = [*keys, "month_year"]
     act = F.col("active_flag")
-    n_active = F.when(act, F.col("_n"))
     rated = F.when(act & F.col("avg_review_rating").isNotNull(), F.col("_n"))
     priced = F.when(act & F.col("avg_price").isNotNull(), F.col("_n"))
     listings = level.groupBy(*g).agg(
@@ -61,7 +60,6 @@ def kpi_mart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(rated).alias("_rating_n"),
         F.sum(F.when(act, F.col("_stays"))).alias("total_stays"),
         F.sum(F.when(act, F.col("_revenue"))).alias("_revenue"),
-        F.sum(n_active).alias("_active_rows"),
     )
     hosts = (level.groupBy(*g, "host_dim_id").agg(F.bool_or("host_is_superhost").alias("_super"))
              .groupBy(*g).agg(F.count(F.lit(1)).alias("distinct_hosts"),
@@ -90,9 +88,14 @@ def kpi_mart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_host(fact: DataFrame, dims: Dimensions) -> DataFrame:
+def _with_host(fact: DataFrame, dims: Dimensions, dim_key: str) -> DataFrame:
+    """Fact rows with known host and ``dim_key`` versions, joined to the host version.
+
+    The unknown member '-1' never matches a dimension row, so it is dropped
+    before the shuffle rather than sent, as one hot key, to a single task.
+    """
     host = dims.host.select("host_dim_id", "host_is_superhost")
-    return fact.join(host, "host_dim_id", "inner")
+    return known(known(fact, "host_dim_id"), dim_key).join(host, "host_dim_id", "inner")
 
 
 def mart_listing_neighbourhood(fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -101,7 +104,7 @@ def mart_listing_neighbourhood(fact: DataFrame, dims: Dimensions) -> DataFrame:
     Inner joins to the neighbourhood and host dimensions drop '-1' keys.
     """
     neigh = dims.neighbourhood.select("neighbourhood_dim_id", "listing_neighbourhood")
-    rows = (_with_host(fact, dims).join(neigh, "neighbourhood_dim_id", "inner")
+    rows = (_with_host(fact, dims, "neighbourhood_dim_id").join(neigh, "neighbourhood_dim_id", "inner")
             .withColumnRenamed("fact_month", "month_year"))
     return kpi_mart(rows, ["listing_neighbourhood"]).select(
         "listing_neighbourhood", "month_year", *KPI_COLUMNS)
@@ -110,7 +113,7 @@ def mart_listing_neighbourhood(fact: DataFrame, dims: Dimensions) -> DataFrame:
 def mart_property_type(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Monthly KPIs per property configuration of the property version."""
     prop = dims.property.select("property_dim_id", "property_type", "room_type", "accommodates")
-    rows = (_with_host(fact, dims).join(prop, "property_dim_id", "inner")
+    rows = (_with_host(fact, dims, "property_dim_id").join(prop, "property_dim_id", "inner")
             .withColumnRenamed("fact_month", "month_year"))
     keys = ["property_type", "room_type", "accommodates"]
     return kpi_mart(rows, keys).select(*keys, "month_year", *KPI_COLUMNS)
