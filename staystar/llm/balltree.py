@@ -94,7 +94,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, per_shard: int = 20_
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     rows = stored(rows.where(F.size("v") == lengths["n"]), "search-vectors")
     shards = max(1, -(-rows.count() // per_shard))
-    queries = rows.where("q").select("id", "v")
+    queries = stored(rows.where("q").select("id", "v"), "search-queries")
     blocks = max(1, -(-queries.count() // per_block))
     data = rows.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
     asked = queries.select("id", "v", F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks)).cast("int").alias("block"))

@@ -43,4 +43,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return current.select("node", F.col("parent").alias("component"))
+    roots = current.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
+    return current.select("node", F.col("parent").alias("component")).unionByName(roots)
