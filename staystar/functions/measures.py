@@ -17,10 +17,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def as_decimal(col: Column | str, precision: int = 20, scale: int = 0) -> Column:
-    return _c(col).cast(f"decimal({precision},{scale})")
-
-
 def decimal_mean(values: Column | str, scale: int, type_name: str) -> Column:
     """Mean of the non-NULL values as an exact decimal rounded to ``scale`` places.
 
@@ -28,17 +24,18 @@ def decimal_mean(values: Column | str, scale: int, type_name: str) -> Column:
     the division is exact to well past the rounding position.
     """
     v = _c(values)
-    total = F.sum(v.cast("decimal(28,2)"))
-    count = F.count(v).cast("decimal(20,0)")
-    return F.round(F.try_divide(total, count), scale).cast(type_name)
+    quotient = F.try_divide(F.sum(v.cast("decimal(14,2)")).cast("decimal(24,2)"), F.count(v).cast("decimal(12,0)"))
+    return F.round(quotient, scale).cast(type_name)
 
 
-def weighted_decimal_mean(sum_col: Column | str, count_col: Column | str,
-                          scale: int, type_name: str) -> Column:
-    """Combine partial sums and counts into a rounded decimal mean (NULL if count is 0)."""
-    total = F.sum(_c(sum_col))
-    count = F.sum(_c(count_col)).cast("decimal(20,0)")
-    return F.round(F.try_divide(total, count), scale).cast(type_name)
+def exact_mean(total: Column | str, count: Column | str, type_name: str) -> Column:
+    """total / count rounded once, half away from zero, to two places; NULL if count is 0.
+
+    The operand types leave the quotient 15 decimals.  Wider ones would make
+    Spark cut it to six before the final rounding.
+    """
+    quotient = F.try_divide(_c(total).cast("decimal(24,2)"), _c(count).cast("decimal(12,0)"))
+    return F.round(quotient, 2).cast(type_name)
 
 
 def percent(numerator: Column | str, denominator: Column | str,

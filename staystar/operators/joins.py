@@ -54,19 +54,3 @@ def trailing_months(df: DataFrame, month_col: str = "fact_month", n: int = 12) -
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Semi join: rows of ``df`` whose key appears in ``keys``."""
     return df.join(keys.select(*on), list(on), "left_semi")
-
-
-REFERENCE_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = REFERENCE_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Used for reference lookups (LGA names, suburbs, census areas) whose size
-    is fixed by the geography, not by the extracts.  The check reads at most
-    ``max_rows + 1`` rows; beyond the bound the side is left to the planner,
-    which sort-merge joins it.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

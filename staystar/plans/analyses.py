@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staystar.functions import parsing as P
-from staystar.operators.aggregates import (distinct_per_group, groups_by_cardinality, share_of_total,
+from staystar.operators.aggregates import (distinct_per_group, share_of_total,
                                            threshold_coverage)
-from staystar.operators.joins import bounded_broadcast, restrict_to_keys, trailing_months
+from staystar.operators.joins import restrict_to_keys, trailing_months
 from staystar.operators.ranking import best_per_group, rank_both_ends, top_and_bottom, top_k
 from staystar.plans import silver
 from staystar.plans.star import Dimensions, known
@@ -48,13 +48,17 @@ def revenue_per_active(rows: DataFrame, keys: list[str]) -> DataFrame:
                                      F.nullif(F.col("active_listings"), F.lit(0)).cast("decimal(20,0)"))))
 
 
+def named_lgas(dims: Dimensions) -> DataFrame:
+    """One row per LGA id; a code listed under several names takes the first by spelling."""
+    return dims.lga.groupBy("lga_dim_id").agg(F.min("lga_code").alias("lga_code"), F.min("lga_name").alias("lga_name"))
+
+
 def lga_revenue_per_active(fact: DataFrame, dims: Dimensions, months: int = 12) -> DataFrame:
     """Revenue per active listing for each known listing LGA over the trailing window."""
     window = known(trailing_months(fact, n=months), "listing_lga_dim_id")
     per_lga = revenue_per_active(window.withColumnRenamed("listing_lga_dim_id", "lga_dim_id"),
                                  ["lga_dim_id"])
-    lga = dims.lga.select("lga_dim_id", "lga_code", "lga_name")
-    return per_lga.join(lga, "lga_dim_id", "inner").select(
+    return per_lga.join(named_lgas(dims), "lga_dim_id", "inner").select(
         "lga_dim_id", "lga_code", "lga_name", F.col("revenue").cast("decimal(22,2)").alias("revenue"),
         "active_listings", F.col("rev_per_active_exact").cast("double").alias("rev_per_active"),
         "rev_per_active_exact")
@@ -71,7 +75,7 @@ def lga_revenue_extremes(fact: DataFrame, dims: Dimensions, g01: DataFrame, g02:
     ranked = rank_both_ends(eligible, "rev_per_active_exact", ["lga_code"])
     picked = top_and_bottom(ranked, k, f"Top {k}", f"Bottom {k}")
     profile = silver.lga_age_profile(g01, g02).withColumnRenamed("lga_code", "_code")
-    joined = picked.join(bounded_broadcast(profile), P.digits_code(picked["lga_code"]) == profile["_code"], "left")
+    joined = picked.join(profile, P.digits_code(picked["lga_code"]) == profile["_code"], "left")
     return joined.orderBy("rank_desc").select(
         "category", "lga_name", "lga_code",
         F.round("rev_per_active_exact", 2).cast("decimal(38,2)").alias("rev_per_active_listing"),
@@ -103,13 +107,13 @@ def age_revenue_correlation(fact: DataFrame, dims: Dimensions, g02: DataFrame,
     rows = (window
             .join(dims.neighbourhood.select("neighbourhood_dim_id", "listing_neighbourhood"),
                   "neighbourhood_dim_id", "inner")
-            .join(dims.lga.select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_code"),
+            .join(named_lgas(dims).select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_code"),
                   "listing_lga_dim_id", "inner"))
     points = (revenue_per_active(rows, ["listing_neighbourhood", "lga_code"])
               .where(F.col("revenue").isNotNull()))
     census = silver.census_medians(g02).select(
         P.digits_code("lga_code").alias("_code"), F.col("median_age").cast("decimal(18,4)").alias("x"))
-    data = points.join(bounded_broadcast(census), P.digits_code(points["lga_code"]) == census["_code"], "inner")
+    data = points.join(census, P.digits_code(points["lga_code"]) == census["_code"], "inner")
     return pearson(data.withColumn("y", F.col("rev_per_active_exact")), "x", "y")
 
 
@@ -171,18 +175,20 @@ def mortgage_coverage(fact: DataFrame, dims: Dimensions, g02: DataFrame, by_host
     and name are independent maxima.
     """
     window = _host_column(trailing_months(fact, n=months), dims, by_host_id)
-    singles = groups_by_cardinality(window.where("active_flag"), "host", "listing_id",
-                                    lambda n: n == 1).select("host")
-    lga = dims.lga.select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_code", "lga_name")
-    revenue = (restrict_to_keys(window, singles, ["host"])
-               .join(lga, "listing_lga_dim_id", "inner")
-               .groupBy("host")
-               .agg(F.max("lga_code").alias("lga_code"), F.max("lga_name").alias("lga_name"),
-                    F.sum("revenue_active").alias("revenue")))
+    # Rows are combined per host and listing, then per host, so a host with many rows stays small.
+    located = window.join(dims.lga.groupBy(F.col("lga_dim_id").alias("listing_lga_dim_id")).agg(
+        F.max("lga_code").alias("lga_code"), F.max("lga_name").alias("lga_name")), "listing_lga_dim_id", "left")
+    per_listing = located.groupBy("host", "listing_id").agg(
+        F.bool_or("active_flag").alias("active"), F.max("lga_code").alias("lga_code"), F.max("lga_name").alias("lga_name"),
+        F.sum(F.when(F.col("lga_code").isNotNull(), F.col("revenue_active"))).alias("revenue"))
+    revenue = (per_listing.groupBy("host")
+               .agg(F.count_if("active").alias("listings"), F.max("lga_code").alias("lga_code"),
+                    F.max("lga_name").alias("lga_name"), F.sum("revenue").alias("revenue"))
+               .where((F.col("listings") == 1) & F.col("lga_code").isNotNull() & F.col("host").isNotNull()))
     mortgage = silver.census_medians(g02).select(
         P.digits_code("lga_code").alias("_code"),
         (F.col("median_mortgage_repay_monthly").cast("decimal(18,4)") * F.lit(12)).alias("_annual"))
-    joined = revenue.join(bounded_broadcast(mortgage), P.digits_code(revenue["lga_code"]) == mortgage["_code"],
+    joined = revenue.join(mortgage, P.digits_code(revenue["lga_code"]) == mortgage["_code"],
                           "inner")
     out = threshold_coverage(joined, ["lga_name"], "revenue", "_annual",
                              "total_single_hosts", "hosts_covering_mortgage", "pct_covering")
@@ -209,8 +215,8 @@ def revenue_demographics_regression(spark: SparkSession, fact: DataFrame, dims:
     income = silver.census_medians(g02).select(
         P.digits_code("lga_code").alias("_code"),
         F.col("median_weekly_household_income").cast("decimal(18,4)").alias("median_weekly_household_income"))
-    rows = (label.join(bounded_broadcast(profile), P.digits_code(label["lga_code"]) == profile["lga_code"], "inner")
-            .join(bounded_broadcast(income), profile["lga_code"] == income["_code"], "inner")
+    rows = (label.join(profile, P.digits_code(label["lga_code"]) == profile["lga_code"], "inner")
+            .join(income, profile["lga_code"] == income["_code"], "inner")
             .select(F.col("rev_per_active").alias("y"),
                     *[F.col(f).cast("double").alias(f) for f in REGRESSION_FEATURES])
             .dropna())
@@ -254,7 +260,7 @@ def room_type_revenue_by_lga(fact: DataFrame, dims: Dimensions, months: int = 12
     window = known(known(trailing_months(fact, n=months), "listing_lga_dim_id"), "property_dim_id")
     rows = (window
             .join(dims.property.select("property_dim_id", "room_type"), "property_dim_id", "inner")
-            .join(dims.lga.select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_name"),
+            .join(named_lgas(dims).select(F.col("lga_dim_id").alias("listing_lga_dim_id"), "lga_name"),
                   "listing_lga_dim_id", "inner"))
     per = revenue_per_active(rows, ["lga_name", "room_type"])
     return per.select("lga_name", "room_type", F.col("active_listings"),

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staystar.plans.marts import mart_listing_neighbourhood
 from staystar.plans.star import Dimensions, known
 
 
@@ -48,45 +49,57 @@ def active_listings_trend(fact: DataFrame) -> DataFrame:
             .orderBy("fact_month"))
 
 
-def _latest_mart_month(mart: DataFrame, month) -> DataFrame:
-    if month is not None:
-        return mart.where(F.col("month_year") == F.lit(_month(month)))
-    latest = mart.agg(F.max("month_year").alias("_m"))
-    # One row: the latest month.
-    return mart.join(F.broadcast(latest), F.col("month_year") == F.col("_m")).drop("_m")
+def latest_mart_month(fact: DataFrame, dims: Dimensions) -> dt.date | None:
+    """The latest month with a row in the listing neighbourhood mart."""
+    return _mart_rows(fact, dims).agg(F.max("month_year")).first()[0]
+
+
+def month_mart(fact: DataFrame, dims: Dimensions, month=None) -> DataFrame:
+    """The listing neighbourhood mart of one month, the latest by default, built from that month's facts alone.
+
+    Its changes against the month before are left out.
+    """
+    month = _month(month) or latest_mart_month(fact, dims)
+    one = fact.where(F.col("fact_month") == F.lit(month).cast("date"))
+    return mart_listing_neighbourhood(one, dims).drop("pct_change_active", "pct_change_inactive")
 
 
 def _mean_by(mart: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     return mart.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(out))
 
 
-def neighbourhood_revenue(mart: DataFrame, month=None) -> DataFrame:
-    return _mean_by(_latest_mart_month(mart, month), ["listing_neighbourhood"],
+def neighbourhood_revenue(mart: DataFrame, neighbourhood=None) -> DataFrame:
+    return _mean_by(_filtered(mart, listing_neighbourhood=neighbourhood), ["listing_neighbourhood"],
                     "avg_estimated_revenue_per_active_listing", "avg_revenue_per_active_listing")
 
 
-def neighbourhood_median_price(mart: DataFrame, month=None) -> DataFrame:
-    return _mean_by(_latest_mart_month(mart, month), ["listing_neighbourhood"], "median_price", "median_price")
+def neighbourhood_median_price(mart: DataFrame, neighbourhood=None) -> DataFrame:
+    return _mean_by(_filtered(mart, listing_neighbourhood=neighbourhood), ["listing_neighbourhood"],
+                    "median_price", "median_price")
 
 
-def neighbourhood_superhost_rate(mart: DataFrame, month=None) -> DataFrame:
-    return _mean_by(_latest_mart_month(mart, month), ["listing_neighbourhood"], "superhost_rate",
-                    "superhost_rate")
+def neighbourhood_superhost_rate(mart: DataFrame, neighbourhood=None) -> DataFrame:
+    return _mean_by(_filtered(mart, listing_neighbourhood=neighbourhood), ["listing_neighbourhood"],
+                    "superhost_rate", "superhost_rate")
 
 
-def host_lga_revenue(mart: DataFrame, month=None) -> DataFrame:
-    rows = _filtered(mart, month_year=_month(month))
+def host_lga_revenue(mart: DataFrame, month=None, host_lga=None) -> DataFrame:
+    rows = _filtered(mart, month_year=_month(month), host_neighbourhood_lga=host_lga)
     return _mean_by(rows, ["host_neighbourhood_lga"], "estimated_revenue_per_host", "avg_revenue_per_host")
 
 
-def property_type_performance(mart: DataFrame, month=None, accommodates=None) -> DataFrame:
-    rows = _filtered(mart, month_year=_month(month), accommodates=accommodates)
+def property_type_performance(mart: DataFrame, month=None, accommodates=None, property_type=None,
+                              room_type=None) -> DataFrame:
+    rows = _filtered(mart, month_year=_month(month), accommodates=accommodates, property_type=property_type,
+                     room_type=room_type)
     return _mean_by(rows, ["property_type", "room_type"], "avg_estimated_revenue_per_active_listing",
                     "avg_revenue_per_active_listing")
 
 
-def occupancy_by_property(mart: DataFrame, month=None) -> DataFrame:
-    rows = _filtered(mart, month_year=_month(month))
+def occupancy_by_property(mart: DataFrame, month=None, accommodates=None, property_type=None,
+                          room_type=None) -> DataFrame:
+    rows = _filtered(mart, month_year=_month(month), accommodates=accommodates, property_type=property_type,
+                     room_type=room_type)
     return rows.groupBy("property_type", "room_type", "accommodates").agg(
         F.sum("total_stays").cast("bigint").alias("total_stays"))
 

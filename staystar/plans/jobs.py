@@ -242,17 +242,20 @@ def active_listings_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbourhood_revenue(spark: SparkSession, root: str, month=None) -> DataFrame:
     """Revenue per active listing by neighbourhood for the latest (or a given) mart month."""
-    return dashboards.neighbourhood_revenue(model(spark, root).mart_listing_neighbourhood, month)
+    m = model(spark, root)
+    return dashboards.neighbourhood_revenue(dashboards.month_mart(m.fact, m.dims, month))
 
 
 def neighbourhood_median_price(spark: SparkSession, root: str, month=None) -> DataFrame:
     """Median active price by neighbourhood for the latest (or a given) mart month."""
-    return dashboards.neighbourhood_median_price(model(spark, root).mart_listing_neighbourhood, month)
+    m = model(spark, root)
+    return dashboards.neighbourhood_median_price(dashboards.month_mart(m.fact, m.dims, month))
 
 
 def neighbourhood_superhost_rate(spark: SparkSession, root: str, month=None) -> DataFrame:
     """Superhost rate by neighbourhood for the latest (or a given) mart month."""
-    return dashboards.neighbourhood_superhost_rate(model(spark, root).mart_listing_neighbourhood, month)
+    m = model(spark, root)
+    return dashboards.neighbourhood_superhost_rate(dashboards.month_mart(m.fact, m.dims, month))
 
 
 def host_lga_revenue(spark: SparkSession, root: str, month=None) -> DataFrame:
@@ -326,21 +329,21 @@ def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All declared data tests of a freshly built warehouse, one row per test."""
     wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
-                            on_quality_failure="warn")
+                            on_quality_failure="skip")
     return warehouse.quality_report(wh)
 
 
 def output_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the main relations of a freshly built warehouse."""
     wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
-                            on_quality_failure="warn")
+                            on_quality_failure="skip")
     return warehouse.output_row_counts(wh)
 
 
 def min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
     """Row counts against their minimums; raises when a relation is below its minimum."""
     wh = warehouse.backfill(spark, read_sources(spark, root), new_workspace(spark, "warehouse"),
-                            on_quality_failure="warn")
+                            on_quality_failure="skip")
     return warehouse.min_rows_gate(wh)
 
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staystar.functions.measures import median_of_cents, pct_change, per_unit, percent, to_cents
+from staystar.functions.measures import exact_mean, median_of_cents, pct_change, per_unit, percent, to_cents
 from staystar.plans.star import Dimensions, known
 
 KPI_COLUMNS = [
@@ -74,12 +74,10 @@ def kpi_mart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         *g,
         percent("_active", "_total").alias("active_listings_rate"),
         "min_price", "max_price", "median_price",
-        F.round(F.try_divide(F.col("_price_sum"), F.col("_price_n").cast("decimal(20,0)")), 2)
-        .cast("decimal(10,2)").alias("avg_price"),
+        exact_mean("_price_sum", "_price_n", "decimal(10,2)").alias("avg_price"),
         "distinct_hosts",
         percent("_superhosts", "distinct_hosts").alias("superhost_rate"),
-        F.round(F.try_divide(F.col("_rating_sum"), F.col("_rating_n").cast("decimal(20,0)")), 2)
-        .cast("decimal(5,2)").alias("avg_review_scores_rating"),
+        exact_mean("_rating_sum", "_rating_n", "decimal(5,2)").alias("avg_review_scores_rating"),
         pct_change(F.col("_active"), F.lag("_active").over(by_group)).alias("pct_change_active"),
         pct_change(inactive, F.lag(inactive).over(by_group)).alias("pct_change_inactive"),
         F.col("total_stays").cast("bigint").alias("total_stays"),

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staystar.functions import parsing as P
-from staystar.operators.joins import bounded_broadcast
 from staystar.operators.ranking import asc_nulls_last, latest_per_key
 
 # Typed columns of the clean listings table, in table order.
@@ -172,7 +171,7 @@ def suburb_bridge(lga_codes: DataFrame, lga_suburbs: DataFrame) -> DataFrame:
     """
     codes = lga_codes.select("lga_code", "lga_name", P.normalize_name("lga_name").alias("_k"))
     subs = lga_suburbs.select(P.normalize_name("lga_name").alias("_k"), "suburb_name")
-    return (subs.join(bounded_broadcast(codes), "_k", "inner")
+    return (subs.join(codes, "_k", "inner")
             .select("lga_code", "lga_name", "suburb_name"))
 
 
@@ -247,4 +246,4 @@ def lga_age_profile(g01: DataFrame, g02: DataFrame) -> DataFrame:
         F.col("median_age").cast("decimal(18,4)").alias("median_age"),
         F.col("avg_household_size").cast("decimal(18,4)").alias("avg_household_size"))
     # Census tables have one row per area (about 130): a checked broadcast.
-    return shares.join(bounded_broadcast(medians), "lga_code", "left")
+    return shares.join(medians, "lga_code", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staystar.functions import parsing as P
 from staystar.functions.measures import decimal_mean
-from staystar.operators.joins import UNKNOWN_MEMBER, bounded_broadcast, point_in_time_join
+from staystar.operators.joins import UNKNOWN_MEMBER, point_in_time_join
 from staystar.operators.scd2 import scd2_history, with_version_id
 from staystar.plans import silver
 
@@ -124,7 +124,7 @@ def resolve_lga(df: DataFrame, name_col: str, names: DataFrame, suburbs: DataFra
 
     Both lookups are left joins, so a suburb listed under several LGAs
     repeats the row even when the LGA name matched.  The lookups come from
-    the fixed-size geography lists; callers broadcast them after a size check.
+    the geography lists, which adaptive execution broadcasts by their measured size.
     """
     keyed = df.withColumn("_norm", P.normalize_name(name_col))
     joined = keyed.join(names, "_norm", "left").join(suburbs, "_norm", "left")
@@ -134,7 +134,6 @@ def resolve_lga(df: DataFrame, name_col: str, names: DataFrame, suburbs: DataFra
 
 def resolve_listing_lgas(rollup: DataFrame, bridge: DataFrame, current_lgas: DataFrame) -> DataFrame:
     names, suburbs = lga_lookups(bridge, current_lgas)
-    names, suburbs = bounded_broadcast(names), bounded_broadcast(suburbs)
     r = resolve_lga(rollup, "listing_neighbourhood", names, suburbs, "listing_lga_code")
     return resolve_lga(r, "host_neighbourhood", names, suburbs, "host_lga_code")
 
@@ -145,7 +144,7 @@ def fact_listing_monthly(clean: DataFrame, bridge: DataFrame, dims: Dimensions)
     """The monthly listing fact with five dimension keys valid at the month's first scrape.
 
     Roll-up first (aggregate before joining), then the two LGA resolutions
-    against broadcast lookups, then five as-of lookups.  The neighbourhood
+    against the geography lists, then five as-of lookups.  The neighbourhood
     and property lookups compare the raw rolled-up attributes, so a
     differently cased name or a NULL attribute misses and gives '-1'.
     """
@@ -158,9 +157,11 @@ def fact_listing_monthly(clean: DataFrame, bridge: DataFrame, dims: Dimensions)
                            [(c, c) for c in silver.PROPERTY_ATTRIBUTES],
                            "min_fact_ts", "property_dim_id")
     f = point_in_time_join(f, dims.host, [("host_id", "host_id")], "min_fact_ts", "host_dim_id")
-    f = point_in_time_join(f, dims.lga, [("listing_lga_code", "lga_code")], "min_fact_ts",
+    # A code with several names has one version id; each name would repeat the listing's row.
+    lga = dims.lga.select("lga_code", "lga_dim_id", "valid_from", "valid_to").distinct()
+    f = point_in_time_join(f, lga, [("listing_lga_code", "lga_code")], "min_fact_ts",
                            "lga_dim_id", out="listing_lga_dim_id")
-    f = point_in_time_join(f, dims.lga, [("host_lga_code", "lga_code")], "min_fact_ts",
+    f = point_in_time_join(f, lga, [("host_lga_code", "lga_code")], "min_fact_ts",
                            "lga_dim_id", out="host_lga_dim_id")
     return f.select(*FACT_COLUMNS)
 
@@ -169,8 +170,9 @@ def fact_grain_check(fact: DataFrame) -> DataFrame:
     """Listing-months with more than one fact row, and how many LGA ids caused it."""
     return (fact.groupBy("listing_id", "fact_month")
             .agg(F.count(F.lit(1)).alias("fact_rows"),
-                 F.count_distinct("listing_lga_dim_id").alias("listing_lga_ids"),
-                 F.count_distinct("host_lga_dim_id").alias("host_lga_ids"))
+                 # a listing-month has a few rows, so its ids fit a set
+                 F.size(F.collect_set("listing_lga_dim_id")).cast("bigint").alias("listing_lga_ids"),
+                 F.size(F.collect_set("host_lga_dim_id")).cast("bigint").alias("host_lga_ids"))
             .where(F.col("fact_rows") > 1))
 
 

@@ -4,21 +4,21 @@ Layout under a warehouse folder::
 
     raw/listing_extracts/period=YYYY-MM-01/   raw lines, text only, one partition per monthly file
     raw/<reference source>/                   lga_codes, lga_suburbs, census_g01, census_g02
-    silver/clean_listings/load=NNNN/          clean listings as of each load
-    silver/suburb_bridge/
-    history/<dim>/load=NNNN/                  the dimension after each load (dim_host, ...)
+    silver/<table>/load=NNNN/                 clean listings and the suburb bridge as of each load
+    history/<dim>/load=NNNN/                  each dimension after each load
     gold/census_population/  gold/census_medians/
-    gold/fact_listing_monthly/fact_month=.../
+    gold/fact_listing_monthly/load=N/fact_month=.../   the fact months that each load rebuilt
     loads/load=N/                             commit record of each completed monthly load
 
 ``backfill`` builds everything from all monthly files in one pass.
 ``bootstrap`` starts a warehouse from the first month, ``apply_month`` adds
-one month (replacing the raw partition of that file, advancing the four
-histories by one merge, recomputing the touched fact months), and
-``resume`` continues after a stop from the first month not committed.
-Tables are never overwritten while being read: each load writes new
-history folders and the fact months it replaces are computed from the
-previous load's histories, then written with dynamic partition overwrite.
+one month, and ``resume`` continues after a stop from the first month not
+committed.
+
+A load writes folders of its own, tests what it wrote, and only then commits
+its record.  Readers see the fact months of committed loads alone: a month
+comes from the latest load that rebuilt it.  So a load that fails changes
+nothing that can be read, and a month that lost all its rows is gone.
 """
 
 from __future__ import annotations
@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 
 from staystar.operators import quality as Q
 from staystar.operators.joins import UNKNOWN_MEMBER
-from staystar.operators.scd2 import scd2_merge, with_version_id
-from staystar.plans import marts, silver, star
+from staystar.operators.scd2 import empty_history, scd2_merge, with_version_id
+from staystar.plans import silver, star
 from staystar.plans.pipeline import WarehouseModel
-from staystar.session import publish
+from staystar.session import existing_table, new_workspace, publish
 from staystar.sources.raw import LISTING_COLUMNS, RawSources, scan_monthly_extracts
 
 log = logging.getLogger("staystar")
@@ -47,6 +47,8 @@ HISTORY_KEYS = {
     "dim_property": ("property_nk", "property_dim_id", silver.PROPERTY_ATTRIBUTES),
     "dim_neighbourhood": ("neigh_nk", "neighbourhood_dim_id", ["listing_neighbourhood"]),
 }
+LOAD_SCHEMA = "period date, source_file string, first_month date, load int"
+NO_MONTH = dt.date(9999, 12, 1)  # first month of a load whose lines touch none
 
 
 def _text_only(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -57,10 +59,14 @@ def _text_only(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 class StoredWarehouse(WarehouseModel):
     """A warehouse model whose tables are read from a warehouse folder."""
 
-    def __init__(self, spark: SparkSession, path: str, load: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, load: int | None = None,
+                 staged: tuple[int, dt.date, dt.date | None] | None = None):
+        """``staged`` is (load, period, first month) of a load that isn't committed yet."""
         self.spark = spark
         self.path = path.rstrip("/")
-        self.load = load if load is not None else last_committed_load(spark, self.path)
+        committed = [tuple(r) for r in current_loads(spark, self.path) if load is None or r.load <= load]
+        self.loads = [r for r in committed if not staged or r[1] != staged[1]] + ([staged] if staged else [])
+        self.load = self.loads[-1][0] if self.loads else 0
         sources = RawSources(self.table("raw/listing_extracts"),
                              *(self.table(f"raw/{s}") for s in REFERENCE_SOURCES))
         super().__init__(sources, lines=None)
@@ -79,17 +85,28 @@ class StoredWarehouse(WarehouseModel):
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return self.table("silver/suburb_bridge")
+        return self.table(f"silver/suburb_bridge/load={self.load:04d}")
 
     @cached_property
     def dims(self) -> star.Dimensions:
-        h = {name: self.table(f"history/{name}/load={self.load:04d}") for name in HISTORY_KEYS}
+        h = {name: self.table(f"history/{name}/load={self.load:04d}") for name in (*HISTORY_KEYS, "dim_lga")}
         return star.Dimensions(host=h["dim_host"], property=h["dim_property"],
-                               neighbourhood=h["dim_neighbourhood"], lga=self.table("history/dim_lga"))
+                               neighbourhood=h["dim_neighbourhood"], lga=h["dim_lga"])
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.table("gold/fact_listing_monthly").select(*star.FACT_COLUMNS)
+        visible, below = F.lit(False), None
+        for load, _, first_month in reversed(self.loads):  # one condition per month, on partition columns only
+            own = F.col("load") == load
+            if first_month is not None:
+                own &= F.col("fact_month") >= F.lit(first_month)
+            if below is not None:
+                own &= F.col("fact_month") < F.lit(below)
+            visible |= own
+            if first_month is None:  # a full build: nothing older counts
+                break
+            below = min(below or first_month, first_month)
+        return self.table("gold/fact_listing_monthly").where(visible).select(*star.FACT_COLUMNS)
 
     def register_views(self) -> None:
         """Publish marts (and the star) as temporary views for ad-hoc SQL."""
@@ -105,36 +122,31 @@ class StoredWarehouse(WarehouseModel):
 # ---------------------------------------------------------------- load bookkeeping
 
 def committed_loads(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{path}/loads")
-    except Exception:  # no load committed yet
-        return None
+    return existing_table(spark, f"{path}/loads", LOAD_SCHEMA)
 
 
-def last_committed_load(spark: SparkSession, path: str) -> int:
+def current_loads(spark: SparkSession, path: str) -> list:
+    """(load, period, first_month) of the latest committed load of each month, in order of loading."""
     loads = committed_loads(spark, path)
     if loads is None:
-        return 0
-    row = loads.agg(F.max("load")).first()
-    return int(row[0] or 0)
+        return []
+    latest = loads.groupBy("period").agg(F.max(F.struct("load", "first_month")).alias("l"))
+    return latest.select("l.load", "period", "l.first_month").orderBy("load").collect()
 
 
-def last_committed_period(spark: SparkSession, path: str) -> dt.date | None:
-    loads = committed_loads(spark, path)
-    if loads is None:
-        return None
-    return loads.agg(F.max("period")).first()[0]
+def last_committed_load(spark: SparkSession, path: str) -> int:
+    return max((r.load for r in current_loads(spark, path)), default=0)
 
 
-def _commit_loads(spark: SparkSession, path: str, loads: list[tuple[int, dt.date, str]]) -> None:
-    """Record completed loads (load number, period, file); rewriting a load replaces its record."""
-    (spark.createDataFrame(loads, "load int, period date, source_file string")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load")
-     .parquet(f"{path}/loads"))
+def last_committed_period(spark: SparkSession, path: str) -> dt.date | None:
+    return max((r.period for r in current_loads(spark, path)), default=None)
 
 
-def _commit_load(spark: SparkSession, path: str, load: int, period: dt.date, source_file: str) -> None:
-    _commit_loads(spark, path, [(load, period, source_file)])
+def _commit(spark: SparkSession, path: str, loads: list[tuple[dt.date, str, dt.date | None, int]],
+            fresh: bool = False) -> None:
+    """Record completed loads; ``fresh`` forgets all earlier ones."""
+    (spark.createDataFrame(loads, LOAD_SCHEMA).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if fresh else "dynamic").partitionBy("load").parquet(f"{path}/loads"))
 
 
 # ---------------------------------------------------------------- quality
@@ -202,7 +214,9 @@ def quality_report(wh: WarehouseModel) -> DataFrame:
 
 
 def run_quality_gate(wh: WarehouseModel, context: str, on_failure: str = "raise") -> list:
-    """Run the report; ``on_failure`` 'raise' stops the build, 'warn' logs the failures."""
+    """Run the report; ``on_failure`` 'raise' stops the build, 'warn' logs the failures, 'skip' runs nothing."""
+    if on_failure == "skip":
+        return []
     rows = quality_report(wh).collect()
     try:
         Q.enforce(rows, context)
@@ -301,40 +315,39 @@ def backfill(spark: SparkSession, sources: RawSources, path: str,
 
     Histories come from the one-pass history build, which equals loading
     the months one by one.  Marts stay views over the written star.
+    ``on_quality_failure`` is "raise", "warn" or "skip".
     """
     path = path.rstrip("/")
+    _commit(spark, path, [], fresh=True)
     lines = scan_monthly_extracts(sources.listings)
     lines.select(*RAW_LISTING_COLUMNS).write.mode("overwrite").partitionBy("period") \
         .parquet(f"{path}/raw/listing_extracts")
-    for name in REFERENCE_SOURCES:
-        _text_only(getattr(sources, name)).write.mode("overwrite").parquet(f"{path}/raw/{name}")
+    _write_references(spark, sources, path)
     stored_sources = RawSources(spark.read.parquet(f"{path}/raw/listing_extracts"),
                                 *(spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES))
-    model = WarehouseModel(stored_sources)
-    last = int(model.lines.agg(F.max("file_order")).first()[0] or 0)
+    # The ranked observations are written once; clean listings and histories start from them.
+    model = WarehouseModel(stored_sources, workspace=new_workspace(spark, "backfill"))
+    periods = (model.lines.groupBy("file_order", "period").agg(F.min("source_file").alias("source_file"))
+               .orderBy("file_order").collect())
+    last, period = (int(periods[-1]["file_order"]), periods[-1]["period"]) if periods else (0, None)
     publish(model.clean, f"{path}/silver/clean_listings/load={last:04d}")
-    publish(model.bridge, f"{path}/silver/suburb_bridge")
-    publish(model.dims.host, f"{path}/history/dim_host/load={last:04d}")
-    publish(model.dims.property, f"{path}/history/dim_property/load={last:04d}")
-    publish(model.dims.neighbourhood, f"{path}/history/dim_neighbourhood/load={last:04d}")
-    publish(model.dims.lga, f"{path}/history/dim_lga")
+    publish(model.bridge, f"{path}/silver/suburb_bridge/load={last:04d}")
+    for name, dim in (("dim_host", model.dims.host), ("dim_property", model.dims.property),
+                      ("dim_neighbourhood", model.dims.neighbourhood), ("dim_lga", model.dims.lga)):
+        publish(dim, f"{path}/history/{name}/load={last:04d}")
     publish(model.census_population, f"{path}/gold/census_population")
     publish(model.census_medians, f"{path}/gold/census_medians")
-    wh = _stored_after_load(spark, path, last)
-    fact = star.fact_listing_monthly(wh.clean, wh.bridge, wh.dims)
-    fact.write.mode("overwrite").partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly")
-    periods = model.lines.groupBy("file_order", "period").agg(F.min("source_file").alias("source_file")).collect()
-    _commit_loads(spark, path, [(int(r["file_order"]), r["period"], r["source_file"]) for r in periods])
-    wh = StoredWarehouse(spark, path, last)
+    wh = StoredWarehouse(spark, path, staged=(last, period, None))
+    publish(star.fact_listing_monthly(wh.clean, wh.bridge, wh.dims),
+            f"{path}/gold/fact_listing_monthly/load={last}", ["fact_month"])
     run_quality_gate(wh, "backfill", on_quality_failure)
+    # Only the last load has tables; the others are recorded as applied.
+    _commit(spark, path, [(r["period"], r["source_file"], None, int(r["file_order"])) for r in periods])
+    wh = StoredWarehouse(spark, path)
     wh.register_views()
     return wh
 
 
-def _stored_after_load(spark: SparkSession, path: str, load: int) -> StoredWarehouse:
-    return StoredWarehouse(spark, path, load)
-
-
 # ---------------------------------------------------------------- month by month
 
 def bootstrap(spark: SparkSession, sources: RawSources, path: str,
@@ -345,6 +358,7 @@ def bootstrap(spark: SparkSession, sources: RawSources, path: str,
     warehouse.  Returns (raw_table, row_count) for the five raw tables.
     """
     path = path.rstrip("/")
+    _commit(spark, path, [], fresh=True)
     lines = scan_monthly_extracts(sources.listings)
     first = lines.agg(F.min("period")).first()[0]
     first_lines = scan_monthly_extracts(latest_file_loads(sources.listings)).where(
@@ -352,9 +366,8 @@ def bootstrap(spark: SparkSession, sources: RawSources, path: str,
     first_lines.select(*RAW_LISTING_COLUMNS).write.mode("overwrite") \
         .option("partitionOverwriteMode", "static").partitionBy("period") \
         .parquet(f"{path}/raw/listing_extracts")
-    for name in REFERENCE_SOURCES:
-        _text_only(getattr(sources, name)).write.mode("overwrite").parquet(f"{path}/raw/{name}")
-    _build_load(spark, path, 1, first, on_quality_failure, previous=None)
+    _write_references(spark, sources, path)
+    _build_load(spark, path, 1, first, on_quality_failure, base=None, first_month=None)
     counts = {"listing_extracts": spark.read.parquet(f"{path}/raw/listing_extracts"),
               **{s: spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES}}
     out = None
@@ -365,13 +378,20 @@ def bootstrap(spark: SparkSession, sources: RawSources, path: str,
     return out
 
 
-def apply_month(spark: SparkSession, path: str, new_lines: DataFrame,
-                on_quality_failure: str = "raise") -> StoredWarehouse:
+def _write_references(spark: SparkSession, sources: RawSources, path: str) -> None:
+    for name in REFERENCE_SOURCES:
+        _text_only(getattr(sources, name)).write.mode("overwrite").parquet(f"{path}/raw/{name}")
+
+
+def apply_month(spark: SparkSession, path: str, new_lines: DataFrame, on_quality_failure: str = "raise",
+                references: RawSources | None = None) -> StoredWarehouse:
     """Apply one monthly file's lines to a warehouse built through the previous file.
 
     ``new_lines`` are raw lines of one monthly file (with ``source_file``).
     The file's raw partition is replaced, so retrying a file changes nothing.
-    A file older than the last committed one is refused.
+    ``references`` brings newer reference lists; LGAs and suburbs that they add
+    resolve from this load on.  A file older than the last committed one is
+    refused.
     """
     path = path.rstrip("/")
     tagged = scan_monthly_extracts(new_lines)
@@ -379,72 +399,66 @@ def apply_month(spark: SparkSession, path: str, new_lines: DataFrame,
     if len(periods) != 1:
         raise ValueError(f"apply_month takes the lines of one monthly file, got periods {periods}")
     period = periods[0]
-    last_period = last_committed_period(spark, path)
-    last_load = last_committed_load(spark, path)
-    if last_period is not None and period < last_period:
-        raise ValueError(f"month {period} is older than the last applied month {last_period}")
-    retry = last_period is not None and period == last_period
-    load = last_load if retry else last_load + 1
-    first_month = silver.typed_lines(tagged).agg(F.min(F.trunc("scraped_date", "month"))).first()[0]
+    loads = current_loads(spark, path)
+    if loads and period < max(r.period for r in loads):
+        raise ValueError(f"month {period} is older than the last applied month {max(r.period for r in loads)}")
+    earlier = [r for r in loads if r.period < period]
+    replaced = [r for r in loads if r.period == period]
+    base = earlier[-1].load if earlier else None
+    first_month = None
+    if base is not None:
+        if replaced and existing_table(spark, f"{path}/history/dim_host/load={base:04d}") is None:
+            raise ValueError(f"month {period} was built in one pass with the months before; run backfill again")
+        # Months that the new lines touch, and those that only the replaced lines touched.
+        own = silver.typed_lines(tagged).agg(F.min(F.trunc("scraped_date", "month"))).first()[0]
+        first_month = min([own or NO_MONTH, *[r.first_month or dt.date.min for r in replaced]])
     tagged.select(*RAW_LISTING_COLUMNS).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("period") \
         .parquet(f"{path}/raw/listing_extracts")
-    _build_load(spark, path, load, period, on_quality_failure, previous=load - 1, first_month=first_month)
-    return StoredWarehouse(spark, path, load)
+    if references is not None:
+        _write_references(spark, references, path)
+    load = max((r.load for r in loads), default=0) + 1
+    _build_load(spark, path, load, period, on_quality_failure, base, first_month)
+    return StoredWarehouse(spark, path)
 
 
 def _build_load(spark: SparkSession, path: str, load: int, period: dt.date, on_quality_failure: str,
-                previous: int | None, first_month: dt.date | None = None) -> None:
-    """Rebuild silver, advance histories one step and refresh the fact after a raw load."""
+                base: int | None, first_month: dt.date | None) -> None:
+    """Write a load's tables into folders of its own, test them, and commit it.
+
+    Histories advance by one merge from those of load ``base``.  A new line can
+    open or close a dimension version at its own scrape date, which changes
+    lookups of every later row, so the fact is rebuilt from ``first_month`` on.
+    """
     raw = RawSources(spark.read.parquet(f"{path}/raw/listing_extracts"),
                      *(spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES))
     model = WarehouseModel(raw, lines=scan_monthly_extracts(raw.listings.drop("period")))
-    clean_path = f"{path}/silver/clean_listings/load={load:04d}"
-    clean = publish(model.clean, clean_path)
-    if load == 1 or previous is None or previous < 1:
-        bridge = publish(model.bridge, f"{path}/silver/suburb_bridge")
-        publish(star.dim_lga(silver.current_lgas(bridge)), f"{path}/history/dim_lga")
-        publish(model.census_population, f"{path}/gold/census_population")
-        publish(model.census_medians, f"{path}/gold/census_medians")
+    clean = publish(model.clean, f"{path}/silver/clean_listings/load={load:04d}")
+    bridge = publish(model.bridge, f"{path}/silver/suburb_bridge/load={load:04d}")
+    publish(model.census_population, f"{path}/gold/census_population")
+    publish(model.census_medians, f"{path}/gold/census_medians")
     current = {
         "dim_host": silver.current_hosts(clean),
         "dim_property": silver.current_properties(clean),
         "dim_neighbourhood": silver.current_neighbourhoods(clean),
     }
     for name, (key, id_name, attrs) in HISTORY_KEYS.items():
-        if previous is None or previous < 1:
-            history = None
-        else:
-            history = spark.read.parquet(f"{path}/history/{name}/load={previous:04d}").drop(id_name)
-        if history is None:
-            from staystar.operators.scd2 import empty_history
-            history = empty_history(current[name], key, attrs)
+        history = (empty_history(current[name], key, attrs) if base is None
+                   else spark.read.parquet(f"{path}/history/{name}/load={base:04d}").drop(id_name))
         merged = scd2_merge(history, current[name], key, attrs)
         publish(with_version_id(merged, key, id_name), f"{path}/history/{name}/load={load:04d}")
-    wh = StoredWarehouse(spark, path, load)
-    _refresh_fact(spark, path, wh, first_month, previous)
-    # The month commits only after its data tests pass (or are tolerated).
-    run_quality_gate(StoredWarehouse(spark, path, load), f"load of {period:%m_%Y}.csv", on_quality_failure)
-    _commit_load(spark, path, load, period, f"{period:%m_%Y}.csv")
-
-
-def _refresh_fact(spark: SparkSession, path: str, wh: StoredWarehouse, first_month: dt.date | None,
-                  previous: int | None) -> None:
-    """Recompute the fact months a load can change and overwrite just those partitions.
-
-    A new line can open or close a dimension version at its own scrape
-    date, which changes lookups of every later row, so every month from the
-    earliest month the new file touches onwards is recomputed.
-    """
+    lgas = star.dim_lga(silver.current_lgas(bridge))
+    if base is not None:  # known LGAs keep their version, new ones join
+        known = spark.read.parquet(f"{path}/history/dim_lga/load={base:04d}")
+        lgas = known.unionByName(lgas.join(known.select("lga_code").distinct(), "lga_code", "left_anti"))
+    publish(lgas, f"{path}/history/dim_lga/load={load:04d}")
+    wh = StoredWarehouse(spark, path, staged=(load, period, first_month))
     fact = star.fact_listing_monthly(wh.clean, wh.bridge, wh.dims)
-    if previous is None or previous < 1:
-        fact.write.mode("overwrite").partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly")
-        return
-    if first_month is None:
-        return
-    (fact.where(F.col("fact_month") >= F.lit(first_month))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("fact_month").parquet(f"{path}/gold/fact_listing_monthly"))
+    if first_month is not None:
+        fact = fact.where(F.col("fact_month") >= F.lit(first_month))
+    publish(fact, f"{path}/gold/fact_listing_monthly/load={load}", ["fact_month"])
+    run_quality_gate(wh, f"load of {period:%m_%Y}.csv", on_quality_failure)
+    _commit(spark, path, [(period, f"{period:%m_%Y}.csv", first_month, load)])
 
 
 def resume(spark: SparkSession, path: str, listings: DataFrame,
@@ -452,7 +466,7 @@ def resume(spark: SparkSession, path: str, listings: DataFrame,
     """Apply every monthly file after the last committed load, in name order.
 
     A month whose load did not commit is redone from its raw lines: its raw
-    partition is replaced and its history folders are rewritten.
+    partition is replaced and the folders of that load are written again.
     """
     last_period = last_committed_period(spark, path)
     latest = latest_file_loads(listings)
@@ -469,11 +483,10 @@ def resume(spark: SparkSession, path: str, listings: DataFrame,
 def latest_file_loads(listings: DataFrame) -> DataFrame:
     """Lines of the latest load of each file: a reloaded file replaces its earlier load.
 
-    The per-file landing times are one row per file, joined back as a
-    broadcast of bounded size.
+    The per-file landing times are one row per file.
     """
     last = listings.groupBy("source_file").agg(F.max("landed_at").alias("_last"))
-    return (listings.join(F.broadcast(last), "source_file")
+    return (listings.join(last, "source_file")
             .where(F.col("landed_at") == F.col("_last")).drop("_last")
             .select(*listings.columns))
 
@@ -483,9 +496,3 @@ def sequential_build(spark: SparkSession, sources: RawSources, path: str,
     """Bootstrap from the first month, then apply each later month in name order."""
     bootstrap(spark, sources, path, on_quality_failure)
     return resume(spark, path, sources.listings, on_quality_failure)
-
-
-def mart_views(wh: WarehouseModel) -> dict[str, DataFrame]:
-    return {"mart_listing_neighbourhood": marts.mart_listing_neighbourhood(wh.fact, wh.dims),
-            "mart_property_type": marts.mart_property_type(wh.fact, wh.dims),
-            "mart_host_neighbourhood": marts.mart_host_neighbourhood(wh.fact, wh.dims)}

@@ -1,9 +1,8 @@
 """Streaming jobs over landed extract files.
 
-Each landed file load (one monthly file as delivered) is a file in a
-landing folder; the streams read them oldest first, one load per
-micro-batch, with a checkpoint so a restart neither loses nor repeats a
-load.  ``trigger(availableNow=True)`` processes what has landed and stops,
+Each load of a monthly extract lands as one or more files; the streams
+read them oldest first with a checkpoint, so a restart neither loses nor
+repeats a file, however the files of a load fall into micro-batches.  ``trigger(availableNow=True)`` processes what has landed and stops,
 which is how a scheduled incremental run uses them.
 
 Tables that a stream upserts are kept as versions, one folder per
@@ -22,6 +21,7 @@ from pyspark.sql import types as T
 
 from staystar.operators.ranking import best_row_per_key
 from staystar.plans import silver
+from staystar.session import existing_table
 from staystar.sources.raw import LISTING_COLUMNS, file_period
 
 LANDED_SCHEMA = T.StructType(
@@ -31,8 +31,8 @@ LANDED_SCHEMA = T.StructType(
 RAW_COLUMNS = [*LISTING_COLUMNS[:17], "source_file", "landed_at", "period"]
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of landed lines, oldest file first, ``files_per_batch`` file loads per micro-batch."""
+def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 200) -> DataFrame:
+    """Stream of landed lines, oldest file first, at most ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(LANDED_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing_dir))
@@ -54,9 +54,8 @@ def _run(query_builder, checkpoint: str):
 # ---------------------------------------------------------------- versioned upserts
 
 def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> int | None:
-    try:
-        log = spark.read.parquet(f"{table_root}/_versions")
-    except Exception:  # nothing committed yet
+    log = existing_table(spark, f"{table_root}/_versions")
+    if log is None:
         return None
     if before is not None:
         log = log.where(F.col("batch_id") < before)
@@ -98,24 +97,28 @@ def _upserting(table_root: str, keys: Sequence[str]) -> Callable[[DataFrame, int
 
 # ---------------------------------------------------------------- jobs
 
-def ingest_new_extracts(spark: SparkSession, landing_dir: str, raw_path: str, checkpoint: str) -> DataFrame:
-    """Write each newly landed monthly file's lines to the raw table under its period.
+def ingest_new_extracts(spark: SparkSession, landing_dir: str, raw_path: str, checkpoint: str,
+                        files_per_batch: int = 200) -> DataFrame:
+    """Write newly landed lines to the raw table and return the latest load of each monthly file.
 
-    A later load of the same file replaces that period's lines (dynamic
-    partition overwrite), misnamed files are skipped, and the checkpoint
-    records which landed files were processed.
+    Lines are kept by period, landing time and micro-batch, so the files of one
+    load add up over several batches while a replayed batch replaces only what
+    it wrote itself.  Misnamed files are skipped.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = monthly_lines(batch)
-        last = lines.groupBy("source_file").agg(F.max("landed_at").alias("_last"))
-        # One row per file in the batch: a broadcast of bounded size.
-        latest = (lines.join(F.broadcast(last), "source_file")
-                  .where(F.col("landed_at") == F.col("_last")).select(*RAW_COLUMNS))
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(raw_path))
+        lines = monthly_lines(batch).select(
+            *RAW_COLUMNS, F.unix_micros(F.col("landed_at").cast("timestamp")).alias("landed"), F.lit(batch_id).alias("batch"))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period", "landed", "batch").parquet(raw_path))
 
-    _run(landed_lines(spark, landing_dir).writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+    _run(landed_lines(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint)
+    return latest_landed(spark.read.parquet(raw_path))
+
+
+def latest_landed(raw: DataFrame) -> DataFrame:
+    """Lines of the latest load of each period; the join is on partition columns."""
+    last = raw.groupBy("period").agg(F.max("landed").alias("landed"))
+    return raw.join(last, ["period", "landed"], "left_semi").select(*RAW_COLUMNS)
 
 
 def _typed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -184,11 +187,9 @@ def stream_active_listings_trend(spark: SparkSession, landing_dir: str, pairs_pa
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        try:
-            stored = s.read.parquet(pairs_path)
+        stored = existing_table(s, pairs_path)
+        if stored is not None:
             batch = batch.join(stored, ["fact_month", "listing_id", "available"], "left_anti")
-        except Exception:  # first batch: no table yet
-            pass
         batch.write.mode("append").partitionBy("fact_month").parquet(pairs_path)
 
     _run(triples.writeStream.outputMode("append").foreachBatch(write), checkpoint)

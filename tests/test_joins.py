@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from staystar.operators.joins import bounded_broadcast, point_in_time_join, trailing_months
+from staystar.operators.joins import point_in_time_join, trailing_months
 
 TS = dt.datetime
 
@@ -30,10 +30,3 @@ def test_trailing_months_anchor_on_the_data(spark):
     kept = sorted(r.fact_month for r in trailing_months(df, n=12).collect())
     assert kept[0] == dt.date(2019, 4, 1) and kept[-1] == dt.date(2020, 3, 1) and len(kept) == 12
     assert trailing_months(df.where("false"), n=12).count() == 0
-
-
-def test_bounded_broadcast_respects_the_bound(spark):
-    small = spark.range(5)
-    assert "broadcast" in bounded_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
-    big = spark.range(50)
-    assert "broadcast" not in bounded_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()

@@ -45,3 +45,13 @@ def test_pearson_edges(spark):
     assert r.correlation_coefficient is None and r.data_points == 3
     line = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], "x double, y double")
     assert abs(pearson(line, "x", "y").first().correlation_coefficient - 1.0) < 1e-12
+
+
+def test_large_group_means_are_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from staystar.functions.measures import decimal_mean, exact_mean
+
+    cents = spark.range(20_001).select(F.when(F.col("id") < 9_999, 0.01).otherwise(0).cast("decimal(10,2)").alias("x"))
+    total = cents.agg(F.sum("x").alias("s"), F.count("x").alias("n")).select(exact_mean("s", "n", "decimal(10,2)")).first()[0]
+    assert str(total) == str(cents.agg(decimal_mean("x", 2, "decimal(10,2)")).first()[0]) == "0.00"

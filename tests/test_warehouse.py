@@ -48,7 +48,7 @@ def test_month_by_month_equals_one_pass(spark, built):
 def test_retrying_a_month_changes_nothing(spark, built):
     src, path, wh = built
     before = rows(wh.fact)
-    again = warehouse.apply_month(spark, path, src.listings.where(F.col("source_file") == "07_2020.csv"))
+    again = warehouse.apply_month(spark, path, src.listings.where(F.col("source_file") == "07_2020.csv"), "skip")
     assert rows(again.fact) == before
 
 
@@ -63,7 +63,67 @@ def test_backfill_matches(spark, built):
     # Re-read: the retry above replaced fact partitions under the earlier handle.
     wh = warehouse.StoredWarehouse(spark, seq_path)
     path = f"{shared_dir(spark)}/wh-test-{uuid.uuid4().hex[:8]}"
-    one_pass = warehouse.backfill(spark, src, path)
+    one_pass = warehouse.backfill(spark, src, path, "skip")
     assert rows(one_pass.fact) == rows(wh.fact)
     counts = {r.relation: r.row_count for r in warehouse.output_row_counts(one_pass).collect()}
     assert counts["raw_listings"] == 6 and counts["fact_listing_monthly"] == rows(wh.fact).__len__()
+
+
+def fresh(spark):
+    return f"{shared_dir(spark)}/wh-test-{uuid.uuid4().hex[:8]}"
+
+
+def file_lines(src, name):
+    return src.listings.where(F.col("source_file") == name)
+
+
+def test_reload_without_a_late_line_removes_its_month(spark):
+    src, path = sources(spark, lines()[:5]), fresh(spark)
+    warehouse.sequential_build(spark, src, path, "skip")
+    without_late = file_lines(src, "06_2020.csv").where("listing_id <> '3'")
+    again = warehouse.apply_month(spark, path, without_late, "skip")
+    batch = WarehouseModel(sources(spark, [x for x in lines()[:5] if x[0] != "3"]))
+    assert rows(again.fact) == rows(batch.fact)
+
+
+def test_failed_load_stays_unseen_and_is_redone(spark):
+    src, path = sources(spark, lines()), fresh(spark)
+    warehouse.bootstrap(spark, src, path, "skip")
+    before = rows(warehouse.StoredWarehouse(spark, path).fact)
+    # Made up for the test: a location that no LGA has fails the relationship test.
+    broken = file_lines(src, "06_2020.csv").withColumn("listing_neighbourhood", F.lit("Nowhere"))
+    with pytest.raises(Exception, match="relationships"):
+        warehouse.apply_month(spark, path, broken)
+    assert rows(warehouse.StoredWarehouse(spark, path).fact) == before
+    assert rows(warehouse.resume(spark, path, src.listings, "skip").fact) == rows(WarehouseModel(src).fact)
+
+
+def test_bootstrap_again_starts_over(spark):
+    src, path = sources(spark, lines()[:5]), fresh(spark)
+    warehouse.sequential_build(spark, src, path, "skip")
+    warehouse.bootstrap(spark, src, path, "skip")
+    assert warehouse.last_committed_load(spark, path) == 1
+    assert {r.fact_month.month for r in warehouse.StoredWarehouse(spark, path).fact.collect()} == {5}
+
+
+def test_new_suburb_resolves_from_its_load_on(spark):
+    moved = [*lines()[:2], listing_line("9", "20200610000000", "2020-06-10", listing_neighbourhood="Gamma",
+                                        source_file="06_2020.csv")]
+    src, path = sources(spark, moved), fresh(spark)
+    warehouse.bootstrap(spark, src, path, "skip")
+    newer = sources(spark, moved, lgas=(("10050", "Alpha"), ("10060", "Delta")), suburbs=(("ALPHA", "BETA"), ("DELTA", "GAMMA")))
+    wh = warehouse.apply_month(spark, path, file_lines(src, "06_2020.csv"), "skip", newer)
+    assert wh.dims.lga.count() == 2
+    assert wh.fact.where("listing_id = 9 and listing_lga_dim_id <> '-1'").count() == 1
+
+
+def test_lga_code_with_two_names_keeps_the_grain(spark):
+    src = sources(spark, lines()[:2], lgas=(("10050", "Alpha"), ("10050", "Alpha Shire")),
+                  suburbs=(("ALPHA", "BETA"), ("ALPHA SHIRE", "GAMMA")))
+    m = WarehouseModel(src)
+    assert m.fact.count() == 2
+
+
+def test_gate_raises_below_a_minimum(spark):
+    with pytest.raises(Exception, match="fact_listing_monthly has 2 rows, needs 3"):
+        warehouse.min_rows_gate(WarehouseModel(sources(spark, lines()[:2])), {"fact_listing_monthly": 3})
