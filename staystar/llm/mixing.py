@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staystar.llm.tables import checkpointed, stored
+from staystar.llm.tables import stored
 
 MOST = 2  # copies that the mix takes of one document
 WORD = r"[^\x20\x09-\x0D]+"
+FEW = 8  # files of a table with one row a source
 
 
 def word_count(text: Column) -> Column:
@@ -65,13 +66,15 @@ def tilts(classes: DataFrame, targets: DataFrame, steps: int = 40, near: float =
     counted = stored(classes.where("size > 0").join(goal, classes["source"].eqNullSafe(goal["source"]))
                      .select(classes["source"], "size", "n", "goal", "whole"), "mix-classes")
     # Sizes are measured in the source's mean size, which keeps the problem well scaled.
-    state = checkpointed(
+    # They are written as files, whose known size lets joins broadcast them rather than shuffle the counts.
+    state = stored(
         counted.groupBy("source").agg(F.first("goal").alias("goal"), F.first("whole").alias("whole"),
                                       (F.first("whole") / F.sum("n")).alias("mean"))
         .withColumn("fixed", F.when(F.col("goal") <= 0, -float("inf"))
                     .when(F.col("goal") >= MOST * F.col("whole") * (1 - 1e-12), float("inf")))
         .select("source", "goal", "whole", "mean", "fixed", F.coalesce("fixed", F.lit(0.0)).alias("tilt"),
-                F.lit(-1e3).alias("low"), F.lit(1e3).alias("high"), F.col("fixed").isNotNull().alias("done")))
+                F.lit(-1e3).alias("low"), F.lit(1e3).alias("high"), F.col("fixed").isNotNull().alias("done"))
+        .coalesce(FEW), "mix-tilts")
     for _ in range(steps):
         if state.where(~F.col("done")).isEmpty():
             break
@@ -92,13 +95,14 @@ def tilts(classes: DataFrame, targets: DataFrame, steps: int = 40, near: float =
                  .withColumn("new_low", low).withColumn("new_high", high).withColumn("newton", newton))
         inside = (F.col("newton") > F.col("new_low")) & (F.col("newton") < F.col("new_high"))
         stays = F.col("done") | F.col("ends")
-        state = checkpointed(moved.select(
+        state = stored(moved.select(
             "source", "goal", "whole", "mean", "fixed",
             F.when(stays, F.col("tilt"))  # rounded, so that the order in which tasks add up doesn't matter
             .otherwise(F.round(F.when(inside, F.col("newton")).otherwise((F.col("new_low") + F.col("new_high")) / 2), 9))
             .alias("tilt"),
             F.when(stays, F.col("low")).otherwise(F.col("new_low")).alias("low"),
-            F.when(stays, F.col("high")).otherwise(F.col("new_high")).alias("high"), stays.alias("done")))
+            F.when(stays, F.col("high")).otherwise(F.col("new_high")).alias("high"), stays.alias("done"))
+                       .coalesce(FEW), "mix-tilts")
     return state.select("source", (F.col("tilt") / F.col("mean")).alias("tilt"))
 
 
@@ -129,7 +133,7 @@ def mixed(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", per_bucke
     turned = rated.withColumn("upto", upto).withColumn("total", F.col("upto") - F.coalesce(F.lag("upto").over(down), F.lit(0)))
     # One class each is moved to close the gap that rounding leaves; twice.
     for _ in range(2):
-        turned = _closer(checkpointed(turned.select("source", "size", "n", "source_size", "target", "total")))
+        turned = _closer(stored(turned.select("source", "size", "n", "source_size", "target", "total"), "mix-turns"))
     across = Window.partitionBy("source", "size").orderBy("bucket")
     rows = (counts.alias("b").join(turned.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source"))
                                    & (F.col("b.size") == F.col("c.size")))
