@@ -2,20 +2,23 @@
 
 Each load of a monthly extract lands as one or more files; the streams
 read them oldest first with a checkpoint, so a restart neither loses nor
-repeats a file, however the files of a load fall into micro-batches.  ``trigger(availableNow=True)`` processes what has landed and stops,
-which is how a scheduled incremental run uses them.
-
-Tables that a stream upserts are kept as versions, one folder per
-micro-batch: a batch writes the previous version minus the keys it
-changed plus the changed rows.  Rewriting a batch id replaces its own
-folder, so a replayed batch after a failure gives the same table.
+repeats a file, however the files of a load fall into micro-batches.
+``trigger(availableNow=True)`` processes what has landed and stops, which
+is how a scheduled incremental run uses them.
+
+Tables that a stream keeps current are stored by month.  A micro-batch is
+merged with the stored rows of the months that it touches, and only these
+months are written again, so the streams need no state of their own.  A
+month has two slots: the new rows go to the one not in use, and a small log
+says which one counts.  A failed batch leaves the log as it was, and a
+replayed one merges the same lines once more, which changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,48 +54,57 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-# ---------------------------------------------------------------- versioned upserts
+# ---------------------------------------------------------------- tables stored by month
+
+def month_number(date: str) -> Column:
+    """The month of a date as a number like 202005; 0 without a date."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+
 
-def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> int | None:
-    log = existing_table(spark, f"{table_root}/_versions")
+def _slots_in_use(spark: SparkSession, root: str) -> dict[int, tuple[int, int]]:
+    """(slot, version) of each stored month."""
+    log = existing_table(spark, f"{root}/log")
     if log is None:
-        return None
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    v = log.agg(F.max("batch_id")).first()[0]
-    return None if v is None else int(v)
+        return {}
+    last = log.groupBy("month").agg(F.max(F.struct("version", "slot")).alias("l"))
+    return {r.month: (r.slot, r.version) for r in last.select("month", "l.slot", "l.version").collect()}
 
 
-def read_latest(spark: SparkSession, table_root: str, schema: T.StructType | None = None) -> DataFrame:
-    v = latest_version(spark, table_root)
-    if v is None:
-        if schema is None:
-            raise FileNotFoundError(f"{table_root} has no committed version")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_root}/v={v:012d}")
+def _rows_in(spark: SparkSession, root: str, slots: dict[int, tuple[int, int]]) -> DataFrame:
+    """Rows of the given months; the condition is on partition columns only."""
+    wanted = [month * 10 + slot for month, (slot, _) in slots.items()]
+    return spark.read.parquet(f"{root}/months").where((F.col("month") * 10 + F.col("slot")).isin(wanted)).drop("slot")
 
 
-def upsert_version(batch: DataFrame, batch_id: int, table_root: str, keys: Sequence[str]) -> None:
-    """Write version ``batch_id``: the previous version with ``batch``'s keys replaced by its rows."""
+def merge_by_month(batch: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring the table at ``root`` up to date with ``batch``, which has a column ``month``.
+
+    ``merge`` reduces rows to those that the table keeps.  It keeps ``month``,
+    and gives the same for rows that it has seen before.
+    """
     spark = batch.sparkSession
-    prev = latest_version(spark, table_root, before=batch_id)
-    merged = batch
-    if prev is not None:
-        old = spark.read.parquet(f"{table_root}/v={prev:012d}")
-        changed = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(changed[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        merged = old.join(changed, cond, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id:012d}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{table_root}/_versions")
-
-
-def _upserting(table_root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, batch_id, table_root, keys)
-    return write
+    touched = [r.month for r in batch.select("month").distinct().collect()]
+    if not touched:
+        return
+    slots = _slots_in_use(spark, root)
+    known = {m: slots[m] for m in touched if m in slots}
+    rows = merge(batch)
+    if known:
+        rows = merge(rows.unionByName(_rows_in(spark, root, known)))
+    second = [m for m, (slot, _) in known.items() if slot == 0]
+    (rows.withColumn("slot", F.col("month").isin(second).cast("int")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month", "slot").parquet(f"{root}/months"))
+    version = 1 + max((v for _, v in slots.values()), default=0)
+    log = spark.createDataFrame([(m, int(m in second), version) for m in touched], "month int, slot int, version long")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/log")  # one file: all months of a batch count at once
+
+
+def _kept_current(rows: DataFrame, root: str, checkpoint: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge all newly landed ``rows`` into the table at ``root`` and return the table."""
+    spark = rows.sparkSession
+    _run(rows.writeStream.foreachBatch(lambda batch, _: merge_by_month(batch, root, merge)), checkpoint)
+    slots = _slots_in_use(spark, root)
+    return _rows_in(spark, root, slots) if slots else spark.createDataFrame([], rows.schema)
 
 
 # ---------------------------------------------------------------- jobs
@@ -122,7 +134,8 @@ def latest_landed(raw: DataFrame) -> DataFrame:
 
 
 def _typed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return silver.typed_lines(monthly_lines(landed_lines(spark, landing_dir)))
+    typed = silver.typed_lines(monthly_lines(landed_lines(spark, landing_dir)))
+    return typed.select(*silver.CLEAN_COLUMNS, month_number("scraped_date").alias("month"))
 
 
 def _dedupe_spec(first: Sequence[tuple[str, str]] = ()) -> list[tuple[str, str]]:
@@ -134,16 +147,15 @@ def stream_clean_observations(spark: SparkSession, landing_dir: str, table_root:
                               checkpoint: str) -> DataFrame:
     """Keep the clean listings table up to date from the line stream.
 
-    The winning line per (listing_id, scraped_date) is a ``max`` over an
-    order key held in the streaming state store, so the result does not
-    depend on arrival order and repeated lines change nothing.  Changed
-    keys of each micro-batch are upserted into the table.
+    The winning line per (listing_id, scraped_date) is a ``max`` over an order
+    key, so the result does not depend on arrival order and repeated lines
+    change nothing.
     """
-    typed = _typed_stream(spark, landing_dir)
-    best = best_row_per_key(typed, ["listing_id", "scraped_date"], _dedupe_spec(), silver.CLEAN_COLUMNS)
-    _run(best.writeStream.outputMode("update").foreachBatch(_upserting(table_root, ["listing_id", "scraped_date"])),
-         checkpoint)
-    return read_latest(spark, table_root).select(*silver.CLEAN_COLUMNS)
+    def winners(lines: DataFrame) -> DataFrame:
+        return best_row_per_key(lines, ["listing_id", "scraped_date"], _dedupe_spec(), [*silver.CLEAN_COLUMNS, "month"])
+
+    table = _kept_current(_typed_stream(spark, landing_dir), table_root, checkpoint, winners)
+    return table.select(*silver.CLEAN_COLUMNS)
 
 
 LATEST_STATE_COLUMNS = ["listing_id", "scrape_id", "scraped_date", "host_id", "host_name", "host_is_superhost",
@@ -158,47 +170,35 @@ def latest_state_spec() -> list[tuple[str, str]]:
 
 def stream_latest_listing_state(spark: SparkSession, landing_dir: str, table_root: str,
                                 checkpoint: str) -> DataFrame:
-    """Upsert each listing's latest observation into a current-state table.
+    """Each listing's latest observation, kept current from the stream.
 
-    A late line never overwrites newer state because the state keeps the
-    maximum of the order key, not the last arrival.
+    The table keeps the latest observation of each listing and month; the
+    latest of these is the listing's state.  A late line never overwrites newer
+    state, because the order key decides and not the arrival.
     """
-    typed = _typed_stream(spark, landing_dir).where(F.col("updated_at").isNotNull())
-    best = best_row_per_key(typed, ["listing_id"], latest_state_spec(), silver.CLEAN_COLUMNS)
-    _run(best.writeStream.outputMode("update").foreachBatch(_upserting(table_root, ["listing_id"])),
-         checkpoint)
-    return read_latest(spark, table_root).select(*LATEST_STATE_COLUMNS)
+    def latest(lines: DataFrame) -> DataFrame:
+        return best_row_per_key(lines, ["listing_id", "month"], latest_state_spec(), [*silver.CLEAN_COLUMNS, "month"])
+
+    updates = _typed_stream(spark, landing_dir).where(F.col("updated_at").isNotNull())
+    table = _kept_current(updates, table_root, checkpoint, latest)
+    return best_row_per_key(table, ["listing_id"], latest_state_spec(), LATEST_STATE_COLUMNS)
 
 
-def stream_active_listings_trend(spark: SparkSession, landing_dir: str, pairs_path: str,
+def stream_active_listings_trend(spark: SparkSession, landing_dir: str, table_root: str,
                                  checkpoint: str) -> DataFrame:
     """Monthly distinct listings and distinct active listings, kept current from the stream.
 
-    Each (month, listing, available) triple is emitted once by streaming
-    deduplication (state in the checkpoint) and appended to a triples
-    table; a replayed batch appends nothing new because triples already
-    stored are skipped.  The trend is an aggregate over that table, so late
-    lines count in their own month whenever they arrive.
+    The table keeps one row per month and listing that says whether it was ever
+    available in that month.  Late lines count in their own month whenever they
+    arrive.
     """
-    typed = _typed_stream(spark, landing_dir).where(F.col("scraped_date").isNotNull())
-    triples = (typed.select(F.trunc("scraped_date", "month").alias("fact_month"), "listing_id",
-                            F.col("has_availability").alias("available"))
-               .dropDuplicates(["fact_month", "listing_id", "available"]))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        stored = existing_table(s, pairs_path)
-        if stored is not None:
-            batch = batch.join(stored, ["fact_month", "listing_id", "available"], "left_anti")
-        batch.write.mode("append").partitionBy("fact_month").parquet(pairs_path)
-
-    _run(triples.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-    return trend_from_triples(spark.read.parquet(pairs_path))
-
+    def seen(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("month", "fact_month", "listing_id").agg(F.bool_or("available").alias("available"))
 
-def trend_from_triples(triples: DataFrame) -> DataFrame:
-    per_listing = triples.groupBy("fact_month", "listing_id").agg(F.bool_or("available").alias("_a"))
-    return (per_listing.groupBy("fact_month")
+    lines = _typed_stream(spark, landing_dir).where(F.col("scraped_date").isNotNull()).select(
+        "month", F.trunc("scraped_date", "month").alias("fact_month"), "listing_id",
+        F.col("has_availability").alias("available"))
+    return (_kept_current(lines, table_root, checkpoint, seen).groupBy("fact_month")
             .agg(F.count(F.lit(1)).cast("bigint").alias("listings"),
-                 F.count_if("_a").cast("bigint").alias("active_listings"))
+                 F.count_if("available").cast("bigint").alias("active_listings"))
             .orderBy("fact_month"))
