@@ -15,14 +15,15 @@ from staystar.llm.tables import checkpointed, content_key, stored, unused
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Госпожа|Г-жа"
 MALE = "Mr|Mister|Herr|Monsieur|Señor|Sr|Господин|Г-н"
 TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Prof)\.?\x20"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)|\d{2,4})[\x20.-]?\d{3}[\x20.-]\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{Lu}}[\p{{L}}'-]+){{0,2}}"
 KINDS = {"email": EMAIL, "address": ADDRESS, "card": CARD, "social": SOCIAL, "phone": PHONE, "name": NAME}
-ENTITY = "|".join(KINDS.values())
+# None starts right after a Latin letter or a digit; asking that first spares most places the other tests.
+ENTITY = rf"(?<![A-Za-z0-9])(?:{'|'.join(KINDS.values())})"
 
 LATIN = "ba be bi bo da de do fa fe ga go ka ke la le li lo ma me mi mo na ne no ra re ri ro sa se ta to".split()
 CYRILLIC = "ба бе би бо да де до фа га го ка ке ла ле ли ло ма ме ми мо на не но ра ре ри ро са се та то ва".split()
@@ -143,10 +144,9 @@ def _entity_parts(hits: DataFrame) -> DataFrame:
         F.when((part == "given") | ((part == "family") & (script == "cyrillic")), gender).otherwise("").alias("gender"))
 
 
-def replacements(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """All found texts with what replaces them: (hit, replaced)."""
-    hits = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0))).alias("hit")).distinct()
-    parts = stored(_entity_parts(hits.withColumn("kind", _kind(F.col("hit")))), "entity-parts")
+def replacements(hits: DataFrame, key: str) -> DataFrame:
+    """Each found text, the column ``hit``, with what replaces it: (hit, replaced)."""
+    parts = stored(_entity_parts(hits.select("hit").distinct().withColumn("kind", _kind(F.col("hit")))), "entity-parts")
     columns = ["kind", "gender", "script", "value"]
     drawn = distinct_surrogates(parts.select(columns).distinct(), key)
     named = F.col("kind").isin("given", "family")
@@ -166,15 +166,15 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     are joined to what replaces it, each distinct text once.
     """
     text = F.col(text_col)
-    replaced = replacements(docs, key, text_col)
-    key_col, map_col = unused(docs, "text_key"), unused(docs, "text_map")
-    touched = docs.where(text.rlike(ENTITY)).withColumn(key_col, content_key(text))
-    hits = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    each = touched.select(F.col(key_col), F.explode(hits).alias("hit")).distinct()
-    maps = (each.join(replaced, "hit").groupBy(key_col)
+    key_col, hits_col, map_col = (unused(docs, name) for name in ("text_key", "text_hits", "text_map"))
+    searched = stored(docs.withColumn(hits_col, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))), "entities")
+    any_hit = F.coalesce(F.size(hits_col) > 0, F.lit(False))
+    touched = searched.where(any_hit).withColumn(key_col, content_key(text))
+    each = stored(touched.select(F.col(key_col), F.explode(hits_col).alias("hit")).distinct(), "entity-places")
+    maps = (each.join(replacements(each, key), "hit").groupBy(key_col)
             .agg(F.map_from_entries(F.collect_list(F.struct("hit", "replaced"))).alias(map_col)))
     between = F.split(text, ENTITY, -1)
-    after = F.concat(F.transform(hits, lambda hit: F.element_at(map_col, hit)), F.array(F.lit("")))
+    after = F.concat(F.transform(hits_col, lambda hit: F.element_at(map_col, hit)), F.array(F.lit("")))
     new = F.array_join(F.zip_with(between, after, lambda gap, put: F.concat(gap, put)), "")
     done = touched.join(maps, key_col).withColumn(text_col, new).select(docs.columns)
-    return done.unionByName(docs.where(~F.coalesce(text.rlike(ENTITY), F.lit(False))))
+    return done.unionByName(searched.where(~any_hit).select(docs.columns))
