@@ -137,15 +137,20 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3,
     Rows with an id that repeats keep one row each; rows without an id are
     grouped too but never name a group.  An empty table gives an empty result.
     """
-    marked = stored(docs.select(F.col(id_col).alias("doc_id"),
+    return _grouped(docs, words_per_shingle, id_col, text_col).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, words_per_shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups with ``text_hash`` and ``component``, which tell apart rows and groups that share an id."""
+    marked = stored(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                                 fingerprint(F.col(text_col), words_per_shingle).alias("fingerprint")), "simhash")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     found = connected_components(links(distinct.select("fingerprint")))
     placed = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = stored(placed.join(named, "component").select("fingerprint", "component_id"), "simhash-groups")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = stored(placed.join(named, "component").select("fingerprint", "component", "component_id"), "simhash-groups")
+    return marked.join(groups, "fingerprint")
 
 
 def hex_digits(fingerprint: Column) -> Column:
@@ -155,12 +160,14 @@ def hex_digits(fingerprint: Column) -> Column:
 def first_of_each_group(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one that names it.
 
-    Rows without a ``doc_id`` can't be told apart and all stay.
+    Different texts under one ``doc_id`` are different documents.  Rows without
+    a ``doc_id`` can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    turn = unused(docs, "turn")
-    one = (docs.join(first, "doc_id", "left_semi").withColumn(turn, F.row_number().over(order))
-           .where(F.col(turn) == 1))
+    first = (_grouped(docs, words_per_shingle).where(F.col("doc_id") == F.col("component_id"))
+             .groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first"))
+    turn, mark = unused(docs, "turn"), unused(docs, "mark")
+    marked = docs.withColumn(mark, F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")))
+    order = Window.partitionBy(mark).orderBy(F.length("text"))
+    one = (marked.join(first, F.col(mark) == first["first"], "left_semi")
+           .withColumn(turn, F.row_number().over(order)).where(F.col(turn) == 1))
     return one.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
