@@ -20,11 +20,15 @@ ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)|\d{2,4})[\x20.-]?\d{3}[\x20.-]\d{4}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{Lu}}[\p{{L}}'-]+){{0,2}}"
+WORD = r"\p{Lu}(?=[\p{L}'’-]*\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"  # without the 's of a genitive
+NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}{WORD}(?:\x20{WORD}){{0,2}}"
+MENTION = rf"(?<![\p{{L}}\p{{N}}]){WORD}"
 KINDS = {"email": EMAIL, "address": ADDRESS, "card": CARD, "social": SOCIAL, "phone": PHONE, "name": NAME}
 # None starts right after a Latin letter or a digit; asking that first spares most places the other tests.
 ENTITY = rf"(?<![A-Za-z0-9])(?:{'|'.join(KINDS.values())})"
 
+NUMBERS = ["card", "social", "phone"]
+
 LATIN = "ba be bi bo da de do fa fe ga go ka ke la le li lo ma me mi mo na ne no ra re ri ro sa se ta to".split()
 CYRILLIC = "ба бе би бо да де до фа га го ка ке ла ле ли ло ма ме ми мо на не но ра ре ри ро са се та то ва".split()
 ENDINGS = {("latin", "female"): "na", ("latin", "male"): "n", ("latin", ""): "l",
@@ -63,6 +67,12 @@ def _numbers(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _written_as(hit: Column, number: Column) -> Column:
+    """The digits of ``number`` with the separators of ``hit``."""
+    return F.array_join(F.transform(F.split(hit, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(
+        _numbers(number), F.length(_numbers(F.substring(hit, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), "")
+
+
 def _luhn(number: Column) -> Column:
     return F.call_function("luhn_check", number)
 
@@ -138,42 +148,68 @@ def _entity_parts(hits: DataFrame) -> DataFrame:
               .when(F.col("title").rlike(f"^(?:{MALE})\\b"), "male").otherwise(""))
     script = F.when(F.col("word").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     part = F.when(F.col("kind") != "name", F.col("kind")).when(F.col("at") == F.col("n") - 1, "family").otherwise("given")
+    # a number is the same however it is grouped
+    value = F.when(F.col("kind").isin(NUMBERS), F.regexp_replace("word", r"[^\d+]", "")).otherwise(F.lower("word"))
     return split.select(
-        "hit", "title", "at", "word", part.alias("kind"), F.lower("word").alias("value"), script.alias("script"),
+        "hit", "title", "at", "word", part.alias("kind"), value.alias("value"), script.alias("script"),
         # Latin family names don't change with gender; Mr and Mrs of one name keep one
         F.when((part == "given") | ((part == "family") & (script == "cyrillic")), gender).otherwise("").alias("gender"))
 
 
+def _in_case_of(word: Column, surrogate: Column) -> Column:
+    return F.when(word == F.upper(word), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+
 def replacements(hits: DataFrame, key: str) -> DataFrame:
-    """Each found text, the column ``hit``, with what replaces it: (hit, replaced)."""
+    """Each found text, the column ``hit``, with what replaces it and the names in it.
+
+    The columns are hit, replaced and names, an array of (value, kind, surrogate).
+    """
     parts = stored(_entity_parts(hits.select("hit").distinct().withColumn("kind", _kind(F.col("hit")))), "entity-parts")
     columns = ["kind", "gender", "script", "value"]
     drawn = distinct_surrogates(parts.select(columns).distinct(), key)
     named = F.col("kind").isin("given", "family")
-    looks = (F.when(named & (F.col("word") == F.upper("word")), F.upper("surrogate"))
-             .when(named, F.initcap("surrogate")).otherwise(F.col("surrogate")))
+    looks = (F.when(named, _in_case_of(F.col("word"), F.col("surrogate")))
+             .when(F.col("kind").isin(NUMBERS), _written_as(F.col("word"), F.col("surrogate"))).otherwise(F.col("surrogate")))
     words = F.array_sort(F.collect_list(F.struct("at", looks.alias("text"))))
-    joined = parts.join(drawn, columns).groupBy("hit", "title").agg(words.alias("words"))
+    names = F.collect_list(F.when(named, F.struct("value", "kind", "surrogate")))
+    joined = parts.join(drawn, columns).groupBy("hit", "title").agg(words.alias("words"), names.alias("names"))
     return stored(joined.select("hit", F.concat("title", F.array_join(
-        F.transform("words", lambda w: w["text"]), " ")).alias("replaced")), "replacements")
+        F.transform("words", lambda w: w["text"]), " ")).alias("replaced"), "names"), "replacements")
+
+
+def _with_mentions(text: Column, names: Column) -> Column:
+    """``text`` with each whole word that ``names`` maps to a surrogate replaced."""
+    found = F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+    new = F.transform(found, lambda word: F.coalesce(_in_case_of(word, F.element_at(names, F.lower(word))), word))
+    return F.array_join(F.zip_with(F.split(text, MENTION, -1), F.concat(new, F.array(F.lit(""))),
+                                   lambda gap, put: F.concat(gap, put)), "")
 
 
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in the texts replaced; other rows and columns stay as they are.
 
     Finds e-mail and IP addresses, card, phone and social security numbers, and
-    names after a title.  Null and empty texts stay.  Only texts with a finding
-    are joined to what replaces it, each distinct text once.
+    names after a title, which are then replaced wherever the same text mentions
+    them.  Null and empty texts stay.  Only texts with a finding are joined to
+    what replaces it, each distinct text once.
     """
     text = F.col(text_col)
-    key_col, hits_col, map_col = (unused(docs, name) for name in ("text_key", "text_hits", "text_map"))
+    key_col, hits_col, map_col, names_col = (unused(docs, name) for name in ("text_key", "text_hits", "text_map", "text_names"))
     searched = stored(docs.withColumn(hits_col, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))), "entities")
     any_hit = F.coalesce(F.size(hits_col) > 0, F.lit(False))
     touched = searched.where(any_hit).withColumn(key_col, content_key(text))
     each = stored(touched.select(F.col(key_col), F.explode(hits_col).alias("hit")).distinct(), "entity-places")
-    maps = (each.join(replacements(each, key), "hit").groupBy(key_col)
-            .agg(F.map_from_entries(F.collect_list(F.struct("hit", "replaced"))).alias(map_col)))
+    replaced = each.join(replacements(each, key), "hit")
+    # a word that is both kinds of name in one text is mentioned as the family name
+    names = (replaced.select(key_col, F.explode("names").alias("name")).groupBy(key_col, F.col("name.value").alias("value"))
+             .agg(F.min(F.struct("name.kind", "name.surrogate")).alias("first")).groupBy(key_col)
+             .agg(F.map_from_entries(F.collect_list(F.struct("value", "first.surrogate"))).alias(names_col)))
+    maps = (replaced.groupBy(key_col).agg(F.map_from_entries(F.collect_list(F.struct("hit", "replaced"))).alias(map_col))
+            .join(names, key_col, "left"))
     between = F.split(text, ENTITY, -1)
+    between = F.when(F.col(names_col).isNull(), between).otherwise(
+        F.transform(between, lambda gap: _with_mentions(gap, F.col(names_col))))
     after = F.concat(F.transform(hits_col, lambda hit: F.element_at(map_col, hit)), F.array(F.lit("")))
     new = F.array_join(F.zip_with(between, after, lambda gap, put: F.concat(gap, put)), "")
     done = touched.join(maps, key_col).withColumn(text_col, new).select(docs.columns)
