@@ -17,8 +17,20 @@ MALE = "Mr|Mister|Herr|Monsieur|Señor|Sr|Господин|Г-н"
 TITLE = rf"(?:{FEMALE}|{MALE}|Dr|Prof)\.?\x20"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
-CARD = r"(?<![\w.+-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)|\d{2,4})[\x20.-]?\d{3}[\x20.-]\d{4}(?![\w-])"
+CARD = r"(?<![\w.+-])(?!00)\d(?:[\x20-]?\d){12,18}(?![\w-])"
+GAP = r"[\x20\u00a0\u202f./\u2011-]"
+PHONES = [
+    rf"(?:\+|00)[1-9](?:[()\x20\u00a0\u202f./\u2011-]{{0,3}}\d){{6,14}}",  # with a country code, grouped in any way
+    rf"(?:\(\d{{2,4}}\)|\d{{2,4}}){GAP}?\d{{3}}{GAP}\d{{4}}",  # 555-010-2233
+    r"[2-9]\d{9}",
+    rf"0[1-9](?:{GAP}?\d\d){{4}}",  # 06 12 34 56 78
+    rf"(?:\(0[1-9]\d{{1,4}}\)|0[1-9]\d{{1,4}}){GAP}{{0,3}}\d{{3,8}}(?:[\x20\u00a0-]\d{{2,5}}){{0,3}}",  # 030 901820, 020 7946 0958
+    rf"0[1-9]\d{{1,3}}(?:{GAP}\d\d){{3,4}}",  # 030 90 18 20
+    r"[6-9]\d{2}(?:[\x20\u00a0-]?\d{3}){2}",  # 612 345 678
+    rf"(?:[6-9]\d{{2}}{GAP}\d\d|[89]\d{GAP}\d{{3}}){GAP}\d\d{GAP}\d\d",  # 912 34 56 78, 91 234 56 78
+]
+# National numbers have eight digits or more.
+PHONE = rf"(?<![\w+])(?<!\d[.,-])(?=(?:[^\d\n]{{0,3}}\d){{8}})(?:{'|'.join(PHONES)})(?![\w-]|[.,]\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 WORD = r"\p{Lu}(?=[\p{L}'’-]*\p{L})\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"  # without the 's of a genitive
 NAME = rf"(?<![\p{{L}}\p{{N}}]){TITLE}{WORD}(?:\x20{WORD}){{0,2}}"
@@ -106,7 +118,7 @@ def _surrogate(key: str) -> Column:
         F.conv(F.substring(digest, (i * 4 + 1).cast("int"), F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string"))
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     site = F.substring(_letters(_digest(key, domain)), 1, 6)
-    country = F.regexp_extract(value, r"^\+\d{1,2}", 0)
+    country = F.when(kind == "phone", F.regexp_extract(value, r"^(?:(?:\+|00)\d{1,2}|0)", 0)).otherwise("")
     return (F.when(kind == "email", F.concat(_same_shape(local, digest), F.when(attempt > 0, attempt.cast("string"))
                                              .otherwise(""), F.lit("@"), site, F.lit(".example.com")))
             .when(kind == "address", F.array_join(octets, "."))
