@@ -8,31 +8,48 @@ fewer; the others exchange their documents and are packed again.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staystar.llm.tables import stored
+from staystar.llm.tables import stored, unused
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 PIECE = "piece int, start long, length long, ids_crc32 long"
-_encoders: dict[int, object] = {}
+WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The part that SPLIT makes of a run of white space, for runs that are too long for it.
+LONG_BLANK = re.compile(rf"(?<!{WHITE}){WHITE}{{10000,}}(?:(?={WHITE}(?!{WHITE}).)|\Z)", re.DOTALL)
+_encoders: dict[int, Callable[[str], np.ndarray]] = {}
 
 
-def encoder(ranks: bytes):
-    """A byte-pair encoder from the text of a rank file; one per Python process."""
+def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """A byte-pair encoder from the text of a rank file; one per Python process.
+
+    ``SPLIT`` takes a run of white space up to its last sign as one part.  Very long
+    runs are taken out as such parts first, so texts may hold any number of blanks.
+    """
     import tiktoken
 
     key = zlib.crc32(ranks)
     if key not in _encoders:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        _encoders[key] = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table,
-                                           special_tokens={END_OF_TEXT: len(table)})
+        parts = tiktoken.Encoding("parts", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+        blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+
+        def encode(text: str) -> np.ndarray:
+            found, at = [], 0
+            for run in LONG_BLANK.finditer(text):
+                found += [parts.encode_to_numpy(text[at:run.start()], allowed_special="all"), blanks.encode_to_numpy(run[0])]
+                at = run.end()
+            return np.concatenate([*found, parts.encode_to_numpy(text[at:], allowed_special="all")])
+
+        _encoders[key] = encode
     return _encoders[key]
 
 
@@ -48,11 +65,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(ranks.value).encode_to_numpy
+        encode = encoder(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["t"], strict=True):
-                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 start, piece = 0, 0
                 while start < len(ids):
                     length = (len(ids) - start) % capacity or capacity
@@ -116,19 +133,20 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
 
 def _packed(pieces: DataFrame, partitions: int, capacity: int, attempt: int) -> DataFrame:
     """Each partition packed on its own; ``spare`` is how far it is above its bound."""
+    part = unused(pieces, "part")
 
     def pack(table: pd.DataFrame) -> pd.DataFrame:
         lengths = table["length"].to_numpy(np.int64)
         bins, table["offset"], used = best_fit_decreasing(lengths, capacity)
-        table["sequence_id"] = (((attempt << 24) + table["part"].to_numpy(np.int64)) << 32) + bins
+        table["sequence_id"] = (((attempt << 24) + table[part].to_numpy(np.int64)) << 32) + bins
         table["spare"] = used - least_bins(lengths, capacity)
-        return table.drop(columns="part")
+        return table.drop(columns=part)
 
     rest = [f for f in pieces.schema if f.name not in ("offset", "sequence_id", "spare")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
     dealt = pieces.select(*[f.name for f in rest], F.pmod(
-        F.xxhash64(F.monotonically_increasing_id(), F.lit(attempt)), F.lit(partitions)).alias("part"))
-    return dealt.groupBy("part").applyInPandas(pack, schema + ", offset long, sequence_id long, spare long")
+        F.xxhash64(F.monotonically_increasing_id(), F.lit(attempt)), F.lit(partitions)).alias(part))
+    return dealt.groupBy(part).applyInPandas(pack, schema + ", offset long, sequence_id long, spare long")
 
 
 def _bins(packed: DataFrame) -> int:

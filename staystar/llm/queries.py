@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staystar.llm import balltree, mixing, packing, quality, secrets, simhash, surrogates, toxicity, urls
+from staystar.llm import (balltree, importance, mixing, packing, quality, repeats, secrets, simhash, surrogates, tokens,
+                          toxicity, urls)
 from staystar.llm.tables import read, stored
 
 SURROGATE_KEY = "corpus"  # a deployment passes a key of its own
@@ -22,6 +23,10 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the ids, of which no label is learned."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -86,3 +91,33 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages may be used, by url rules that also reach aliases."""
     return urls.judged(read(spark, folder, "pages"), URL_RULES)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to, to compare tokenized corpora."""
+    docs = read(spark, folder, "documents")
+    ids = docs.select("doc_id", tokens.token_ids(spark, F.col("text"), tokenizer_file()).alias("ids"))
+    decoded = tokens.text_of(spark, F.col("ids"), tokenizer_file())
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and the quarter drawn by that."""
+    return importance.resampled(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=25, seed=7)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of words that repeat with a fixed period in (doc_id, text), and digests of the texts without them."""
+    found = repeats.with_runs(docs.select("doc_id", "text"))
+    runs = F.col("runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-longest["start"]).alias("start"),
+        longest["length"].alias("length"), (-longest["period"]).alias("period"),
+        F.floor(1000 * longest["length"] / -longest["period"]).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2(repeats.collapsed(F.col("text"), runs), 256).alias("collapsed_sha256"))
