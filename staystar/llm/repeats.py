@@ -1,10 +1,10 @@
 """Stretches of words that repeat with a fixed period, found in whole texts of any length.
 
 A run of period p is a longest stretch in which words p apart are equal, at least
-2p words long, with no smaller period.  Texts are exploded into overlapping tiles,
+2p words long, with no smaller period.  Long texts are exploded into overlapping tiles,
 larger ones for larger periods, so that no task needs a whole long text; tiles are
 solved independently, and what they find of one run is stitched together again by
-text and period.
+text and period.  A shorter text is a single tile, so it stays where it is.
 
 In a tile, periods are tried by octave, [P, 2P).  Every repetition with such a period
 passes one of the boundaries that lie P/2 apart and goes on for P/2 words there.  One
@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staystar.llm.tables import stored, unused
+from staystar.llm.tables import unused
 
 FIRST_PERIODS = 1024  # a power of two: tiles of the first level hold all periods below, each further level one octave
 CHUNK = 400_000  # words solved at once
+ONE_TILE = 50_000  # bytes of a text that is solved in one piece
 LEAST = 12
 FRAGMENT = "text_id binary, period int, start long, stop long"
 
@@ -154,26 +155,31 @@ def _smallest_period(blocks: Blocks, start: np.ndarray, period: np.ndarray) -> n
     return own
 
 
+def _in_tiles(words: pa.ListArray, periods: tuple[int, int], least: int) -> np.ndarray:
+    """Rows (tile, start, period, length) of the repetitions in each list of ``words``; tiles are solved side by side."""
+    ends, values = words.offsets.to_numpy().astype(np.int64), words.values.to_numpy().view(np.uint64)
+    size, every = np.diff(ends), []
+    for chunk in np.split(np.arange(len(size)), np.flatnonzero(np.diff(np.cumsum(size) // CHUNK)) + 1):
+        # A number that no other place has ends each tile, so nothing repeats across.
+        parts = [x for r in chunk for x in (values[ends[r]:ends[r + 1]], np.array([r], np.uint64))]
+        begin = np.concatenate([[0], np.cumsum(size[chunk] + 1)])
+        found = repetitions(np.concatenate([*parts, np.empty(0, np.uint64)]), periods, int(size[chunk].max(initial=0)), least)
+        tile = np.searchsorted(begin, found[:, 0], "right") - 1
+        every.append(np.column_stack([chunk[tile], found[:, 0] - begin[tile], found[:, 1:]]))
+    return np.concatenate(every)
+
+
 def _solved(batches: Iterator[pa.RecordBatch], first_periods: int, least: int) -> Iterator[pa.RecordBatch]:
-    """The repetitions in batches of tiles; tiles of one level are solved side by side."""
+    """The repetitions in batches of tiles, one level after the other."""
     for batch in batches:
         level = batch["level"].to_numpy()
-        words = batch["words"]
-        ends, values = words.offsets.to_numpy().astype(np.int64), words.values.to_numpy().view(np.uint64)
-        size, first = np.diff(ends), batch["start"].to_numpy()
         for k in np.unique(level):
-            rows = np.flatnonzero(level == k)
+            own = batch.take(pa.array(np.flatnonzero(level == k)))
             most = first_periods << int(k)
-            for chunk in np.split(rows, np.flatnonzero(np.diff(np.cumsum(size[rows]) // CHUNK)) + 1):
-                # A number that no other place has ends each tile, so nothing repeats across.
-                parts = [x for r in chunk for x in (values[ends[r]:ends[r + 1]], np.array([r], np.uint64))]
-                begin = np.concatenate([[0], np.cumsum(size[chunk] + 1)])
-                found = repetitions(np.concatenate(parts), (1 if k == 0 else most // 2, most), int(size[chunk].max()), least)
-                tile = np.searchsorted(begin, found[:, 0], "right") - 1
-                start = found[:, 0] - begin[tile] + first[chunk[tile]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["text_id"].take(pa.array(chunk[tile])), pa.array(found[:, 1].astype(np.int32)), pa.array(start),
-                     pa.array(start + found[:, 2])], ["text_id", "period", "start", "stop"])
+            tile, start, period, length = _in_tiles(own["words"], (1 if k == 0 else most // 2, most), least).T
+            start = start + own["start"].to_numpy()[tile]
+            yield pa.RecordBatch.from_arrays([own["text_id"].take(pa.array(tile)), pa.array(period.astype(np.int32)),
+                                              pa.array(start), pa.array(start + length)], ["text_id", "period", "start", "stop"])
 
 
 # --- whole texts ------------------------------------------------------------------------
@@ -195,6 +201,20 @@ def text_runs(texts: DataFrame, least: int = LEAST, first_periods: int = FIRST_P
     return whole.groupBy("text_id").agg(F.array_sort(F.collect_list(run)).alias("runs"))
 
 
+RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
+
+
+def _runs_in_one_tile(least: int):
+    @F.arrow_udf(RUNS)
+    def solve(words: pa.Array) -> pa.Array:
+        tile, start, period, length = _in_tiles(words, (1, ONE_TILE), least).T
+        order = np.lexsort([period, start, tile])
+        runs = pa.StructArray.from_arrays([pa.array(x[order]) for x in (start, length + period, period)], ["start", "length", "period"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(tile[order], np.arange(len(words) + 1)).astype(np.int32)), runs)
+
+    return solve
+
+
 @F.arrow_udf(T.StringType())
 def _without_repeats(texts: pa.Array, words: pa.Array, runs: pa.Array) -> pa.Array:
     kept = []
@@ -209,21 +229,23 @@ def _without_repeats(texts: pa.Array, words: pa.Array, runs: pa.Array) -> pa.Arr
     return pa.array(kept, pa.string())
 
 
-def with_runs(docs: DataFrame, text_col: str = "text", least: int = LEAST, first_periods: int = FIRST_PERIODS) -> DataFrame:
+def with_runs(docs: DataFrame, text_col: str = "text", least: int = LEAST, one_tile: int = ONE_TILE,
+              first_periods: int = FIRST_PERIODS) -> DataFrame:
     """``docs`` with ``runs``: the periodic runs of each text as (start, length, period), by start and period.
 
     Words are counted from 0.  A text without runs, an empty and a null one have an
     empty list.  Rows are worked on by text, so ids may be null or repeat; rows of
-    one text get the same runs.
+    one text get the same runs.  Texts of more than ``one_tile`` bytes are tiled.
     """
-    key = unused(docs, "text_id")
-    texts = docs.select(text_id(F.col(text_col)).alias("text_id"), F.col(text_col).alias("text"))
-    found = stored(text_runs(texts, least, first_periods), "periodic-runs").withColumnRenamed("text_id", key)
-    none = F.array().cast("array<struct<start:bigint,length:bigint,period:bigint>>")
-    keyed = docs.withColumn(key, text_id(F.col(text_col)))
-    runs = unused(keyed, "runs")
-    return (keyed.join(found.withColumnRenamed("runs", runs), key, "left").drop(key)
-            .withColumn(runs, F.coalesce(runs, none)))
+    text, runs, key = F.col(text_col), unused(docs, "runs"), unused(docs, "text_id")
+    long_ = F.coalesce(F.octet_length(text) > one_tile, F.lit(False))
+    fingerprints = F.transform(words_of(text), lambda w: F.xxhash64(w))
+    short = docs.where(~long_).withColumn(runs, _runs_in_one_tile(least)(fingerprints))
+    tiled = docs.where(long_)
+    found = text_runs(tiled.select(text_id(text).alias("text_id"), text.alias("text")), least, first_periods)
+    joined = tiled.withColumn(key, text_id(text)).join(
+        found.select(F.col("text_id").alias(key), F.col("runs").alias(runs)), key, "left").drop(key)
+    return short.unionByName(joined.withColumn(runs, F.coalesce(runs, F.array().cast(RUNS))))
 
 
 def collapsed(text: Column, runs: Column) -> Column:

@@ -137,10 +137,10 @@ def periodic_texts():
         yield " \n"[i % 2].join(map(str, words))
 
 
-@pytest.mark.parametrize("first_periods", [16, 1024])
-def test_runs_equal_those_of_a_search_by_brute_force(spark, first_periods):
+@pytest.mark.parametrize("sizes", [{"one_tile": 0, "first_periods": 16}, {"one_tile": 500, "first_periods": 64}, {}])
+def test_runs_equal_those_of_a_search_by_brute_force(spark, sizes):
     texts = [*ODD_TEXTS[:-1], *periodic_texts()]
-    found = repeats.with_runs(table(spark, texts), first_periods=first_periods)
+    found = repeats.with_runs(table(spark, texts), **sizes)
     rows = found.select("text", "text_id", "runs", repeats.collapsed(F.col("text"), F.col("runs")).alias("left")).collect()
     assert len(rows) == len(texts)
     for r in rows:
