@@ -24,15 +24,19 @@ from pyspark.sql import types as T
 
 from staystar.llm.tables import stored
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-APART = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"  # what parts words within a line: ASCII but digits and letters
+# Each byte of a text as it counts: letters in lower case, digits, line breaks and all but ASCII stay, others part words.
+PLAIN = bytes(b if b >= 128 or b == 10 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
-def lines_of(text: Column) -> Column:
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def lines_of(texts: pa.Array) -> pa.Array:
     """The lines of a text that have words, as lower-case words joined by single blanks."""
-    plain = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), APART, " ")
-    trimmed = F.trim(plain, F.lit(" \n"))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ?\n[ \n]*"))
+    lines, ends = [], [0]
+    for text in texts.cast(pa.binary()).to_pylist():
+        split = map(bytes.split, (text or b"").translate(PLAIN).split(b"\n"))
+        lines += [b" ".join(words) for words in split if words]
+        ends.append(len(lines))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lines, pa.binary()).cast(pa.string()))
 
 
 def line_id(line: Column) -> Column:
