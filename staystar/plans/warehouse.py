@@ -2,41 +2,44 @@
 
 Layout under a warehouse folder::
 
-    raw/listing_extracts/period=YYYY-MM-01/   raw lines, text only, one partition per monthly file
-    raw/<reference source>/                   lga_codes, lga_suburbs, census_g01, census_g02
-    silver/<table>/load=NNNN/                 clean listings and the suburb bridge as of each load
-    history/<dim>/load=NNNN/                  each dimension after each load
-    gold/census_population/  gold/census_medians/
-    gold/fact_listing_monthly/load=N/fact_month=.../   the fact months that each load rebuilt
-    loads/load=N/                             commit record of each completed monthly load
-
-``backfill`` builds everything from all monthly files in one pass.
-``bootstrap`` starts a warehouse from the first month, ``apply_month`` adds
-one month, and ``resume`` continues after a stop from the first month not
-committed.
-
-A load writes folders of its own, tests what it wrote, and only then commits
-its record.  Readers see the fact months of committed loads alone: a month
-comes from the latest load that rebuilt it.  So a load that fails changes
-nothing that can be read, and a month that lost all its rows is gone.
+    raw/listing_extracts/load=N/period=.../scrape_month=.../    raw lines, text only
+    raw/<reference source>/load=N/      lga_codes, lga_suburbs, census_g01, census_g02
+    clean_listings/load=N/scrape_month=.../
+    suburb_bridge/load=N/  dim_host/load=N/  dim_property/  dim_neighbourhood/  dim_lga/
+    fact_listing_monthly/load=N/fact_month=.../
+    manifests/load=N/                   the folders that make up each table after load N
+
+A load writes only what it changes, into folders of its own, tests the result and
+then commits its manifest, a single small file.  Readers follow the latest manifest,
+so a load that fails, a backfill included, changes nothing that can be read, and every
+earlier load stays readable as it was (``StoredWarehouse(spark, path, load=N)``).
+
+``backfill`` builds everything from all monthly files in one pass.  ``bootstrap``
+starts a warehouse from the first month, ``apply_month`` adds one month,
+``apply_lga_mapping`` takes new lists of LGAs and suburbs, and ``resume`` loads the
+months that are still missing, in order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from staystar.functions import parsing as P
 from staystar.operators import quality as Q
 from staystar.operators.joins import UNKNOWN_MEMBER
 from staystar.operators.scd2 import empty_history, scd2_merge, with_version_id
 from staystar.plans import silver, star
 from staystar.plans.pipeline import WarehouseModel
 from staystar.session import existing_table, new_workspace, publish
-from staystar.sources.raw import LISTING_COLUMNS, RawSources, scan_monthly_extracts
+from staystar.sources.raw import LISTING_COLUMNS, RawSources, file_period, scan_monthly_extracts
 
 log = logging.getLogger("staystar")
 
@@ -47,8 +50,104 @@ HISTORY_KEYS = {
     "dim_property": ("property_nk", "property_dim_id", silver.PROPERTY_ATTRIBUTES),
     "dim_neighbourhood": ("neigh_nk", "neighbourhood_dim_id", ["listing_neighbourhood"]),
 }
-LOAD_SCHEMA = "period date, source_file string, first_month date, load int"
-NO_MONTH = dt.date(9999, 12, 1)  # first month of a load whose lines touch none
+RAW_LISTINGS, CLEAN, FACT = "raw/listing_extracts", "clean_listings", "fact_listing_monthly"
+MONTH_OF = {RAW_LISTINGS: "period", CLEAN: "scrape_month", FACT: "fact_month"}  # stored in folders by month
+WHOLE, NO_DATE = "", "__HIVE_DEFAULT_PARTITION__"
+MANIFEST_SCHEMA = "build int, name string, part string, folder string, schema string, load int"
+
+
+# ---------------------------------------------------------------- manifests
+
+@dataclass(frozen=True)
+class Manifest:
+    """The folders of every table after one load: {table: {month or WHOLE: folder}}.
+
+    ``build`` is the load that last built the warehouse anew.
+    """
+
+    load: int
+    build: int
+    folders: dict[str, dict[str, str]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def periods(self) -> list[dt.date]:
+        """The months whose files are loaded."""
+        return sorted(dt.date.fromisoformat(p) for p in self.folders.get(RAW_LISTINGS, {}))
+
+
+def manifests(spark: SparkSession, path: str) -> DataFrame | None:
+    return existing_table(spark, f"{path}/manifests", MANIFEST_SCHEMA)
+
+
+def read_manifest(spark: SparkSession, path: str, load: int | None = None) -> Manifest | None:
+    """The manifest of ``load`` or, by default, the latest; None if there is none."""
+    found = manifests(spark, path)
+    if found is None:
+        return None
+    if load is None:
+        load = found.agg(F.max("load")).first()[0]
+    rows = found.where(F.col("load") == F.lit(load)).collect()  # a row per table and month
+    if not rows:
+        return None
+    folders: dict[str, dict[str, str]] = {}
+    for r in rows:
+        own = folders.setdefault(r.name, {})
+        if r.folder is not None:
+            own[r.part] = r.folder
+    return Manifest(load, rows[0].build, folders, {r.name: r.schema for r in rows})
+
+
+def _commit(spark: SparkSession, path: str, manifest: Manifest) -> None:
+    """Make a load readable.  A table without any month keeps a row for its schema."""
+    rows = [(manifest.build, name, part, folder, manifest.schemas[name])
+            for name, parts in manifest.folders.items() for part, folder in (parts or {WHOLE: None}).items()]
+    (spark.createDataFrame(rows, MANIFEST_SCHEMA.removesuffix(", load int")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}/manifests/load={manifest.load}"))
+
+
+def last_committed_load(spark: SparkSession, path: str) -> int:
+    manifest = read_manifest(spark, path)
+    return manifest.load if manifest else 0
+
+
+def last_committed_period(spark: SparkSession, path: str) -> dt.date | None:
+    manifest = read_manifest(spark, path)
+    return max(manifest.periods, default=None) if manifest else None
+
+
+class _Load:
+    """A load in progress: writes tables into folders of its own and keeps the manifest to come."""
+
+    def __init__(self, spark: SparkSession, path: str, before: Manifest | None, anew: bool = False):
+        self.spark, self.path = spark, path
+        load = last_committed_load(spark, path) + 1
+        kept = Manifest(load, load) if anew or before is None else replace(before, load=load)
+        self.manifest = replace(kept, folders={k: dict(v) for k, v in kept.folders.items()}, schemas=dict(kept.schemas))
+
+    def write(self, name: str, df: DataFrame, months: list[str] | None = None) -> None:
+        """Store ``df`` as the table's new content, or as that of ``months`` (all it holds, by default)."""
+        target = f"{name}/load={self.manifest.load}"
+        month = MONTH_OF.get(name)
+        self.manifest.schemas[name] = df.schema.json()
+        if month is None:
+            df.write.mode("overwrite").parquet(f"{self.path}/{target}")
+            self.manifest.folders[name] = {WHOLE: target}
+            return
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*([month, "scrape_month"] if name == RAW_LISTINGS else [month])).parquet(f"{self.path}/{target}"))
+        written = existing_table(self.spark, f"{self.path}/{target}", df.schema)
+        found = [_part(r[0]) for r in written.select(month).distinct().collect()]
+        parts = {} if months is None else {k: v for k, v in self.manifest.folders.get(name, {}).items() if k not in months}
+        self.manifest.folders[name] = parts | {p: f"{target}/{month}={p}" for p in found}
+
+    def commit(self) -> StoredWarehouse:
+        _commit(self.spark, self.path, self.manifest)
+        return StoredWarehouse(self.spark, self.path, self.manifest.load)
+
+
+def _part(month: dt.date | None) -> str:
+    return NO_DATE if month is None else month.isoformat()
 
 
 def _text_only(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -57,56 +156,50 @@ def _text_only(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 class StoredWarehouse(WarehouseModel):
-    """A warehouse model whose tables are read from a warehouse folder."""
+    """A warehouse model whose tables are read from a warehouse folder, as of its latest or a given load."""
 
-    def __init__(self, spark: SparkSession, path: str, load: int | None = None,
-                 staged: tuple[int, dt.date, dt.date | None] | None = None):
-        """``staged`` is (load, period, first month) of a load that isn't committed yet."""
+    def __init__(self, spark: SparkSession, path: str, load: int | None = None, manifest: Manifest | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        committed = [tuple(r) for r in current_loads(spark, self.path) if load is None or r.load <= load]
-        self.loads = [r for r in committed if not staged or r[1] != staged[1]] + ([staged] if staged else [])
-        self.load = self.loads[-1][0] if self.loads else 0
-        sources = RawSources(self.table("raw/listing_extracts"),
-                             *(self.table(f"raw/{s}") for s in REFERENCE_SOURCES))
-        super().__init__(sources, lines=None)
-
-    def table(self, rel: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{rel}")
+        self.manifest = manifest or read_manifest(spark, self.path, load)
+        if self.manifest is None:
+            raise ValueError(f"{path} holds no committed load" + (f" {load}" if load else ""))
+        self.load = self.manifest.load
+        super().__init__(RawSources(self.table(RAW_LISTINGS), *(self.table(f"raw/{s}") for s in REFERENCE_SOURCES)))
+
+    def table(self, name: str) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(self.manifest.schemas[name]))
+        folders = [f"{self.path}/{f}" for f in self.manifest.folders[name].values()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}").parquet(*folders)
+                .select(*schema.names))
 
     @cached_property
     def lines(self) -> DataFrame:
-        # Raw lines are stored already tagged with period; rank the stored periods.
-        return scan_monthly_extracts(self.sources.listings.drop("period"))
+        return scan_monthly_extracts(self.sources.listings.drop("period", "scrape_month"))
+
+    @cached_property
+    def clean_by_month(self) -> DataFrame:
+        """Clean listings with ``scrape_month``, by which they are stored."""
+        return self.table(CLEAN)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.table(f"silver/clean_listings/load={self.load:04d}")
+        return self.clean_by_month.select(*silver.CLEAN_COLUMNS)
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return self.table(f"silver/suburb_bridge/load={self.load:04d}")
+        return self.table("suburb_bridge")
 
     @cached_property
     def dims(self) -> star.Dimensions:
-        h = {name: self.table(f"history/{name}/load={self.load:04d}") for name in (*HISTORY_KEYS, "dim_lga")}
-        return star.Dimensions(host=h["dim_host"], property=h["dim_property"],
-                               neighbourhood=h["dim_neighbourhood"], lga=h["dim_lga"])
+        return star.Dimensions(host=self.table("dim_host"), property=self.table("dim_property"),
+                               neighbourhood=self.table("dim_neighbourhood"), lga=self.table("dim_lga"))
 
     @cached_property
     def fact(self) -> DataFrame:
-        visible, below = F.lit(False), None
-        for load, _, first_month in reversed(self.loads):  # one condition per month, on partition columns only
-            own = F.col("load") == load
-            if first_month is not None:
-                own &= F.col("fact_month") >= F.lit(first_month)
-            if below is not None:
-                own &= F.col("fact_month") < F.lit(below)
-            visible |= own
-            if first_month is None:  # a full build: nothing older counts
-                break
-            below = min(below or first_month, first_month)
-        return self.table("gold/fact_listing_monthly").where(visible).select(*star.FACT_COLUMNS)
+        return self.table(FACT).select(*star.FACT_COLUMNS)
 
     def register_views(self) -> None:
         """Publish marts (and the star) as temporary views for ad-hoc SQL."""
@@ -119,49 +212,16 @@ class StoredWarehouse(WarehouseModel):
             df.createOrReplaceTempView(name)
 
 
-# ---------------------------------------------------------------- load bookkeeping
-
-def committed_loads(spark: SparkSession, path: str) -> DataFrame | None:
-    return existing_table(spark, f"{path}/loads", LOAD_SCHEMA)
-
-
-def current_loads(spark: SparkSession, path: str) -> list:
-    """(load, period, first_month) of the latest committed load of each month, in order of loading."""
-    loads = committed_loads(spark, path)
-    if loads is None:
-        return []
-    latest = loads.groupBy("period").agg(F.max(F.struct("load", "first_month")).alias("l"))
-    return latest.select("l.load", "period", "l.first_month").orderBy("load").collect()
-
-
-def last_committed_load(spark: SparkSession, path: str) -> int:
-    return max((r.load for r in current_loads(spark, path)), default=0)
-
-
-def last_committed_period(spark: SparkSession, path: str) -> dt.date | None:
-    return max((r.period for r in current_loads(spark, path)), default=None)
-
-
-def _commit(spark: SparkSession, path: str, loads: list[tuple[dt.date, str, dt.date | None, int]],
-            fresh: bool = False) -> None:
-    """Record completed loads; ``fresh`` forgets all earlier ones."""
-    (spark.createDataFrame(loads, LOAD_SCHEMA).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if fresh else "dynamic").partitionBy("load").parquet(f"{path}/loads"))
-
-
 # ---------------------------------------------------------------- quality
 
 def quality_checks(wh: WarehouseModel) -> list[Q.Check]:
-    """The 35 declared data tests of a built warehouse."""
+    """The declared data tests of a built warehouse other than those for NULLs (``not_null_violations``)."""
     d = wh.dims
     fact = wh.fact
     cur_hosts = silver.current_hosts(wh.clean)
     cur_lgas = wh.current_lgas
     checks: list[Q.Check] = []
 
-    def nn(rel, df, col):
-        checks.append(Q.Check(rel, f"not_null:{col}", Q.count_rows(Q.check_not_null(df, col))))
-
     def uq(rel, df, col, label=None):
         key = F.col(col) if isinstance(col, str) else col
         checks.append(Q.Check(rel, f"unique:{label or col}", Q.count_rows(Q.duplicate_values(df, rel, key))))
@@ -176,15 +236,9 @@ def quality_checks(wh: WarehouseModel) -> list[Q.Check]:
         checks.append(Q.Check(rel, f"accepted_values:{col}",
                               bad.select(col).distinct().agg(F.count(F.lit(1)).alias("failures"))))
 
-    nn("clean_listings", wh.clean, "listing_id")
-    nn("clean_listings", wh.clean, "updated_at")
     uq("current_hosts", cur_hosts, "host_id")
-    nn("current_hosts", cur_hosts, "host_id")
     uq("current_lgas", cur_lgas, "lga_code")
-    nn("current_lgas", cur_lgas, "lga_code")
     uq("suburb_bridge", wh.bridge, Q.composite_key("lga_code", "suburb_name"), "lga_code-suburb_name")
-    nn("fact_listing_monthly", fact, "listing_id")
-    nn("fact_listing_monthly", fact, "fact_month")
     rel_("neighbourhood_dim_id", d.neighbourhood, "neighbourhood_dim_id", [UNKNOWN_MEMBER])
     rel_("property_dim_id", d.property, "property_dim_id", [UNKNOWN_MEMBER])
     rel_("host_dim_id", d.host, "host_dim_id", [UNKNOWN_MEMBER])
@@ -195,22 +249,17 @@ def quality_checks(wh: WarehouseModel) -> list[Q.Check]:
                          ("dim_neighbourhood", d.neighbourhood, "neighbourhood_dim_id"),
                          ("dim_lga", d.lga, "lga_dim_id")):
         uq(rel, df, col)
-        nn(rel, df, col)
     acc("dim_host", d.host, "host_is_superhost")
     for rel, df in (("census_population", wh.census_population), ("census_medians", wh.census_medians)):
         uq(rel, df, "lga_code")
-        nn(rel, df, "lga_code")
-    for col in ("listing_neighbourhood", "month_year"):
-        nn("mart_listing_neighbourhood", wh.mart_listing_neighbourhood, col)
-    for col in ("property_type", "room_type", "month_year"):
-        nn("mart_property_type", wh.mart_property_type, col)
-    for col in ("host_neighbourhood_lga", "month_year"):
-        nn("mart_host_neighbourhood", wh.mart_host_neighbourhood, col)
     return checks
 
 
 def quality_report(wh: WarehouseModel) -> DataFrame:
-    return Q.report(quality_checks(wh))
+    """All 35 declared data tests as (relation, check, failures, passed)."""
+    nulls = not_null_violations(wh).select("relation", F.concat(F.lit("not_null:"), "column_name").alias("check"),
+                                           F.col("null_rows").alias("failures"))
+    return Q.report(quality_checks(wh)).unionByName(nulls.withColumn("passed", F.col("failures") == 0))
 
 
 def run_quality_gate(wh: WarehouseModel, context: str, on_failure: str = "raise") -> list:
@@ -309,6 +358,20 @@ def min_rows_gate(wh: WarehouseModel, minimums: dict[str, int] | None = None) ->
 
 # ---------------------------------------------------------------- one-pass build
 
+def _with_scrape_month(df: DataFrame, date: str = "scraped_date", typed: bool = False) -> DataFrame:
+    day = F.col(date) if typed else P.parse_mixed_date(date)
+    return df.withColumn("scrape_month", F.trunc(day, "month"))
+
+
+def _raw_lines(tagged: DataFrame) -> DataFrame:
+    return _with_scrape_month(tagged.select(*RAW_LISTING_COLUMNS))
+
+
+def _write_references(load: _Load, sources: RawSources, names: tuple[str, ...] = REFERENCE_SOURCES) -> None:
+    for name in names:
+        load.write(f"raw/{name}", _text_only(getattr(sources, name)))
+
+
 def backfill(spark: SparkSession, sources: RawSources, path: str,
              on_quality_failure: str = "raise") -> StoredWarehouse:
     """Build the whole warehouse from all monthly files in one pass.
@@ -318,32 +381,21 @@ def backfill(spark: SparkSession, sources: RawSources, path: str,
     ``on_quality_failure`` is "raise", "warn" or "skip".
     """
     path = path.rstrip("/")
-    _commit(spark, path, [], fresh=True)
-    lines = scan_monthly_extracts(sources.listings)
-    lines.select(*RAW_LISTING_COLUMNS).write.mode("overwrite").partitionBy("period") \
-        .parquet(f"{path}/raw/listing_extracts")
-    _write_references(spark, sources, path)
-    stored_sources = RawSources(spark.read.parquet(f"{path}/raw/listing_extracts"),
-                                *(spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES))
+    load = _Load(spark, path, None, anew=True)
+    load.write(RAW_LISTINGS, _raw_lines(scan_monthly_extracts(sources.listings)))
+    _write_references(load, sources)
+    stored = StoredWarehouse(spark, path, manifest=load.manifest)
     # The ranked observations are written once; clean listings and histories start from them.
-    model = WarehouseModel(stored_sources, workspace=new_workspace(spark, "backfill"))
-    periods = (model.lines.groupBy("file_order", "period").agg(F.min("source_file").alias("source_file"))
-               .orderBy("file_order").collect())
-    last, period = (int(periods[-1]["file_order"]), periods[-1]["period"]) if periods else (0, None)
-    publish(model.clean, f"{path}/silver/clean_listings/load={last:04d}")
-    publish(model.bridge, f"{path}/silver/suburb_bridge/load={last:04d}")
+    model = WarehouseModel(stored.sources, lines=stored.lines, workspace=new_workspace(spark, "backfill"))
+    load.write(CLEAN, _with_scrape_month(model.clean, typed=True))
+    load.write("suburb_bridge", model.bridge)
     for name, dim in (("dim_host", model.dims.host), ("dim_property", model.dims.property),
                       ("dim_neighbourhood", model.dims.neighbourhood), ("dim_lga", model.dims.lga)):
-        publish(dim, f"{path}/history/{name}/load={last:04d}")
-    publish(model.census_population, f"{path}/gold/census_population")
-    publish(model.census_medians, f"{path}/gold/census_medians")
-    wh = StoredWarehouse(spark, path, staged=(last, period, None))
-    publish(star.fact_listing_monthly(wh.clean, wh.bridge, wh.dims),
-            f"{path}/gold/fact_listing_monthly/load={last}", ["fact_month"])
-    run_quality_gate(wh, "backfill", on_quality_failure)
-    # Only the last load has tables; the others are recorded as applied.
-    _commit(spark, path, [(r["period"], r["source_file"], None, int(r["file_order"])) for r in periods])
-    wh = StoredWarehouse(spark, path)
+        load.write(name, dim)
+    stored = StoredWarehouse(spark, path, manifest=load.manifest)
+    load.write(FACT, star.fact_listing_monthly(stored.clean, stored.bridge, stored.dims))
+    run_quality_gate(StoredWarehouse(spark, path, manifest=load.manifest), "backfill", on_quality_failure)
+    wh = load.commit()
     wh.register_views()
     return wh
 
@@ -358,18 +410,12 @@ def bootstrap(spark: SparkSession, sources: RawSources, path: str,
     warehouse.  Returns (raw_table, row_count) for the five raw tables.
     """
     path = path.rstrip("/")
-    _commit(spark, path, [], fresh=True)
-    lines = scan_monthly_extracts(sources.listings)
+    lines = scan_monthly_extracts(latest_file_loads(sources.listings))
     first = lines.agg(F.min("period")).first()[0]
-    first_lines = scan_monthly_extracts(latest_file_loads(sources.listings)).where(
-        F.col("period") == F.lit(first))
-    first_lines.select(*RAW_LISTING_COLUMNS).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("period") \
-        .parquet(f"{path}/raw/listing_extracts")
-    _write_references(spark, sources, path)
-    _build_load(spark, path, 1, first, on_quality_failure, base=None, first_month=None)
-    counts = {"listing_extracts": spark.read.parquet(f"{path}/raw/listing_extracts"),
-              **{s: spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES}}
+    load = _Load(spark, path, None, anew=True)
+    _write_references(load, sources)
+    wh = _load_month(load, lines.where(F.col("period") == F.lit(first)), first, None, on_quality_failure)
+    counts = {"listing_extracts": wh.sources.listings, **{s: getattr(wh.sources, s) for s in REFERENCE_SOURCES}}
     out = None
     for name, df in counts.items():
         row = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -378,9 +424,11 @@ def bootstrap(spark: SparkSession, sources: RawSources, path: str,
     return out
 
 
-def _write_references(spark: SparkSession, sources: RawSources, path: str) -> None:
-    for name in REFERENCE_SOURCES:
-        _text_only(getattr(sources, name)).write.mode("overwrite").parquet(f"{path}/raw/{name}")
+def _landed_periods(spark: SparkSession, path: str, build: int) -> list[dt.date]:
+    """Months whose raw lines were written since load ``build``, whether the load completed or not."""
+    found = existing_table(spark, f"{path}/{RAW_LISTINGS}", "listing_id string, load int, period date, scrape_month date")
+    return [] if found is None else sorted(
+        r[0] for r in found.where(F.col("load") >= F.lit(build)).select("period").distinct().collect())
 
 
 def apply_month(spark: SparkSession, path: str, new_lines: DataFrame, on_quality_failure: str = "raise",
@@ -388,96 +436,102 @@ def apply_month(spark: SparkSession, path: str, new_lines: DataFrame, on_quality
     """Apply one monthly file's lines to a warehouse built through the previous file.
 
     ``new_lines`` are raw lines of one monthly file (with ``source_file``).
-    The file's raw partition is replaced, so retrying a file changes nothing.
+    They replace the file's earlier lines, so retrying a file changes nothing.
     ``references`` brings newer reference lists; LGAs and suburbs that they add
-    resolve from this load on.  A file older than the last committed one is
-    refused.
+    resolve from this load on (``apply_lga_mapping`` corrects all months).  A file
+    older than the last loaded one is refused, and so is one that follows a month
+    whose load was begun but failed.
     """
     path = path.rstrip("/")
     tagged = scan_monthly_extracts(new_lines)
     periods = [r[0] for r in tagged.select("period").distinct().collect()]
     if len(periods) != 1:
         raise ValueError(f"apply_month takes the lines of one monthly file, got periods {periods}")
-    period = periods[0]
-    loads = current_loads(spark, path)
-    if loads and period < max(r.period for r in loads):
-        raise ValueError(f"month {period} is older than the last applied month {max(r.period for r in loads)}")
-    earlier = [r for r in loads if r.period < period]
-    replaced = [r for r in loads if r.period == period]
-    base = earlier[-1].load if earlier else None
-    first_month = None
-    if base is not None:
-        if replaced and existing_table(spark, f"{path}/history/dim_host/load={base:04d}") is None:
-            raise ValueError(f"month {period} was built in one pass with the months before; run backfill again")
-        # Months that the new lines touch, and those that only the replaced lines touched.
-        own = silver.typed_lines(tagged).agg(F.min(F.trunc("scraped_date", "month"))).first()[0]
-        first_month = min([own or NO_MONTH, *[r.first_month or dt.date.min for r in replaced]])
-    tagged.select(*RAW_LISTING_COLUMNS).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("period") \
-        .parquet(f"{path}/raw/listing_extracts")
+    period, current = periods[0], read_manifest(spark, path)
+    if current is None:
+        raise ValueError(f"{path} holds no warehouse; start one with bootstrap or backfill")
+    if period < max(current.periods):
+        raise ValueError(f"month {period} is older than the last applied month {max(current.periods)}")
+    if open_ := [p for p in _landed_periods(spark, path, current.build) if p < period and p not in current.periods]:
+        raise ValueError(f"month {period} has to wait: the load of {open_[0]} didn't complete")
+    base = current if period not in current.periods else _manifest_before(spark, path, current, period)
+    load = _Load(spark, path, current)
     if references is not None:
-        _write_references(spark, references, path)
-    load = max((r.load for r in loads), default=0) + 1
-    _build_load(spark, path, load, period, on_quality_failure, base, first_month)
-    return StoredWarehouse(spark, path)
+        _write_references(load, references)
+    return _load_month(load, tagged, period, base, on_quality_failure)
+
+
+def _manifest_before(spark: SparkSession, path: str, current: Manifest, period: dt.date) -> Manifest | None:
+    """The latest manifest of the same build without ``period``, from which its histories start again."""
+    raw = manifests(spark, path).where((F.col("name") == RAW_LISTINGS) & (F.col("build") == F.lit(current.build)))
+    last = raw.groupBy("load").agg(F.max("part").alias("last")).where(F.col("last") < F.lit(period.isoformat()))
+    load = last.agg(F.max("load")).first()[0]
+    if load is None and len(current.periods) > 1:
+        raise ValueError(f"month {period} was built in one pass with the months before; run backfill again")
+    return read_manifest(spark, path, load) if load else None
 
 
-def _build_load(spark: SparkSession, path: str, load: int, period: dt.date, on_quality_failure: str,
-                base: int | None, first_month: dt.date | None) -> None:
-    """Write a load's tables into folders of its own, test them, and commit it.
+def _load_month(load: _Load, lines: DataFrame, period: dt.date, base: Manifest | None,
+                on_quality_failure: str) -> StoredWarehouse:
+    """Write what one month's lines change, test it, and commit.
 
-    Histories advance by one merge from those of load ``base``.  A new line can
-    open or close a dimension version at its own scrape date, which changes
-    lookups of every later row, so the fact is rebuilt from ``first_month`` on.
+    Only the scrape months that the new or the replaced lines reach are cleaned
+    again.  Histories advance by one merge from those of ``base``.  A new line can
+    open or close a dimension version at its own scrape date, which changes lookups of
+    every later row, so the fact is rebuilt from the first such month on.
     """
-    raw = RawSources(spark.read.parquet(f"{path}/raw/listing_extracts"),
-                     *(spark.read.parquet(f"{path}/raw/{s}") for s in REFERENCE_SOURCES))
-    model = WarehouseModel(raw, lines=scan_monthly_extracts(raw.listings.drop("period")))
-    clean = publish(model.clean, f"{path}/silver/clean_listings/load={load:04d}")
-    bridge = publish(model.bridge, f"{path}/silver/suburb_bridge/load={load:04d}")
-    publish(model.census_population, f"{path}/gold/census_population")
-    publish(model.census_medians, f"{path}/gold/census_medians")
-    current = {
-        "dim_host": silver.current_hosts(clean),
-        "dim_property": silver.current_properties(clean),
-        "dim_neighbourhood": silver.current_neighbourhoods(clean),
-    }
+    spark, path, before = load.spark, load.path, dict(load.manifest.folders)
+    replaced = None
+    if _part(period) in before.get(RAW_LISTINGS, {}):
+        replaced = StoredWarehouse(spark, path, manifest=load.manifest).table(RAW_LISTINGS).where(F.col("period") == F.lit(period))
+    load.write(RAW_LISTINGS, _raw_lines(lines), [_part(period)])
+    raw = StoredWarehouse(spark, path, manifest=load.manifest)
+    reached = raw.table(RAW_LISTINGS).where(F.col("period") == F.lit(period)).select("scrape_month")
+    if replaced is not None:
+        reached = reached.unionByName(replaced.select("scrape_month"))
+    months = [r[0] for r in reached.distinct().collect()]
+    dated = [m for m in months if m is not None]
+    touched = F.col("scrape_month").isin(dated) | (F.col("scrape_month").isNull() if None in months else F.lit(False))
+    clean = silver.clean_listings(silver.typed_lines(raw.table(RAW_LISTINGS).where(touched)))
+    load.write(CLEAN, _with_scrape_month(clean, typed=True), [_part(m) for m in months])
+    load.write("suburb_bridge", silver.suburb_bridge(raw.sources.lga_codes, raw.sources.lga_suburbs))
+    wh = StoredWarehouse(spark, path, manifest=load.manifest)
+    # A key's latest row lies in these months, or the load has nothing newer for it.
+    latest = wh.clean_by_month.where(touched)
+    current = {"dim_host": silver.current_hosts(latest), "dim_property": silver.current_properties(latest),
+               "dim_neighbourhood": silver.current_neighbourhoods(latest)}
+    earlier = StoredWarehouse(spark, path, manifest=base) if base else None
     for name, (key, id_name, attrs) in HISTORY_KEYS.items():
-        history = (empty_history(current[name], key, attrs) if base is None
-                   else spark.read.parquet(f"{path}/history/{name}/load={base:04d}").drop(id_name))
-        merged = scd2_merge(history, current[name], key, attrs)
-        publish(with_version_id(merged, key, id_name), f"{path}/history/{name}/load={load:04d}")
-    lgas = star.dim_lga(silver.current_lgas(bridge))
-    if base is not None:  # known LGAs keep their version, new ones join
-        known = spark.read.parquet(f"{path}/history/dim_lga/load={base:04d}")
-        lgas = known.unionByName(lgas.join(known.select("lga_code").distinct(), "lga_code", "left_anti"))
-    publish(lgas, f"{path}/history/dim_lga/load={load:04d}")
-    wh = StoredWarehouse(spark, path, staged=(load, period, first_month))
-    fact = star.fact_listing_monthly(wh.clean, wh.bridge, wh.dims)
-    if first_month is not None:
-        fact = fact.where(F.col("fact_month") >= F.lit(first_month))
-    publish(fact, f"{path}/gold/fact_listing_monthly/load={load}", ["fact_month"])
-    run_quality_gate(wh, f"load of {period:%m_%Y}.csv", on_quality_failure)
-    _commit(spark, path, [(period, f"{period:%m_%Y}.csv", first_month, load)])
+        history = earlier.table(name).drop(id_name) if earlier else empty_history(current[name], key, attrs)
+        load.write(name, with_version_id(scd2_merge(history, current[name], key, attrs), key, id_name))
+    lgas = star.dim_lga(silver.current_lgas(wh.bridge))
+    if "dim_lga" in before:  # known LGAs keep their version, new ones join
+        known = wh.table("dim_lga")
+        lgas = known.unionByName(lgas.join(known.select("lga_code").distinct(), "lga_code", "left_anti").select(*known.columns))
+    load.write("dim_lga", lgas)
+    _write_fact(load, min(dated) if dated else None)
+    run_quality_gate(StoredWarehouse(spark, path, manifest=load.manifest), f"load of {period:%m_%Y}.csv", on_quality_failure)
+    return load.commit()
+
+
+def _write_fact(load: _Load, first: dt.date | None) -> None:
+    """Rebuild the fact months from ``first`` on; a scrape month is a fact month, so no other is read."""
+    wh = StoredWarehouse(load.spark, load.path, manifest=load.manifest)
+    rows = wh.clean_by_month.where(F.col("scrape_month") >= F.lit(first)).select(*silver.CLEAN_COLUMNS)
+    held = load.manifest.folders.get(FACT, {})
+    load.write(FACT, star.fact_listing_monthly(rows, wh.bridge, wh.dims), [m for m in held if first and m >= _part(first)])
 
 
 def resume(spark: SparkSession, path: str, listings: DataFrame,
            on_quality_failure: str = "raise") -> StoredWarehouse:
-    """Apply every monthly file after the last committed load, in name order.
-
-    A month whose load did not commit is redone from its raw lines: its raw
-    partition is replaced and the folders of that load are written again.
-    """
-    last_period = last_committed_period(spark, path)
+    """Apply every monthly file that isn't loaded yet, in name order, a failed one included."""
     latest = latest_file_loads(listings)
-    lines = scan_monthly_extracts(latest)
-    pending = sorted(r[0] for r in lines.select("period").distinct().collect()
-                     if last_period is None or r[0] > last_period)
-    wh = None
+    loaded = read_manifest(spark, path.rstrip("/")).periods
+    pending = sorted(r[0] for r in latest.select(file_period().alias("period")).distinct().collect()
+                     if r[0] is not None and r[0] not in loaded)
     for period in pending:
-        wh = apply_month(spark, path, latest.where(
-            F.col("source_file") == F.lit(f"{period:%m_%Y}.csv")), on_quality_failure)
-    return wh or StoredWarehouse(spark, path)
+        apply_month(spark, path, latest.where(F.col("source_file") == F.lit(f"{period:%m_%Y}.csv")), on_quality_failure)
+    return StoredWarehouse(spark, path)
 
 
 def latest_file_loads(listings: DataFrame) -> DataFrame:
@@ -496,3 +550,91 @@ def sequential_build(spark: SparkSession, sources: RawSources, path: str,
     """Bootstrap from the first month, then apply each later month in name order."""
     bootstrap(spark, sources, path, on_quality_failure)
     return resume(spark, path, sources.listings, on_quality_failure)
+
+
+# ---------------------------------------------------------------- changed LGA lists
+
+def _places(bridge: DataFrame) -> DataFrame:
+    """(place, code, by_name): every name that resolves to an LGA code, as the fact looks it up."""
+    names, suburbs = star.lga_lookups(bridge, silver.current_lgas(bridge))
+    return names.toDF("place", "code").withColumn("by_name", F.lit(True)).unionByName(
+        suburbs.toDF("place", "code").withColumn("by_name", F.lit(False)))
+
+
+def apply_lga_mapping(spark: SparkSession, path: str, lga_codes: DataFrame, lga_suburbs: DataFrame,
+                      on_quality_failure: str = "raise") -> StoredWarehouse:
+    """Replace the lists of LGAs and suburbs and correct every month that they change.
+
+    In the LGA history a new code opens a version at the fixed 1900 time, a vanished
+    code's version is closed now, one that returns is opened again, and the others stay
+    as they are.  Only fact months with a listing or host in a place that resolves
+    differently are rebuilt.  Raw listings, clean listings and the other histories stay.
+    """
+    path = path.rstrip("/")
+    before = StoredWarehouse(spark, path)
+    load = _Load(spark, path, before.manifest)
+    for name, df in (("lga_codes", lga_codes), ("lga_suburbs", lga_suburbs)):
+        load.write(f"raw/{name}", _text_only(df))
+    load.write("suburb_bridge", silver.suburb_bridge(lga_codes, lga_suburbs))
+    bridge = StoredWarehouse(spark, path, manifest=load.manifest).bridge
+
+    known, new = before.dims.lga, star.dim_lga(silver.current_lgas(bridge))
+    present = new.select("lga_code", F.lit(True).alias("present")).distinct()
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    kept = known.join(present, "lga_code", "left").withColumn(
+        "valid_to", F.when(F.col("present").isNull(), F.coalesce("valid_to", now)))
+    joined = new.join(known.select("lga_code").distinct(), "lga_code", "left_anti")
+    load.write("dim_lga", kept.select(*known.columns).unionByName(joined.select(*known.columns)))
+
+    old, changed = _places(before.bridge), _places(bridge)
+    moved = old.exceptAll(changed).unionByName(changed.exceptAll(old)).select("place").distinct()
+    seen = before.clean_by_month.where("scrape_month is not null")
+    where = seen.select("scrape_month", F.explode(F.array(P.normalize_name("listing_neighbourhood"),
+                                                          P.normalize_name("host_neighbourhood"))).alias("place")).distinct()
+    months = [r[0] for r in where.join(moved, "place", "left_semi").select("scrape_month").distinct().collect()]
+    if months:
+        wh = StoredWarehouse(spark, path, manifest=load.manifest)
+        rows = wh.clean_by_month.where(F.col("scrape_month").isin(months)).select(*silver.CLEAN_COLUMNS)
+        load.write(FACT, star.fact_listing_monthly(rows, wh.bridge, wh.dims), [_part(m) for m in months])
+    run_quality_gate(StoredWarehouse(spark, path, manifest=load.manifest), "new LGA lists", on_quality_failure)
+    return load.commit()
+
+
+def mapping_effect(before: StoredWarehouse, after: StoredWarehouse) -> DataFrame:
+    """Listing-months and revenue per listing LGA code under the lists of two loads.
+
+    A listing-month counts once under each of its codes, and under '-1' without one.
+    """
+    def located(wh: StoredWarehouse, name: str) -> DataFrame:
+        rows = star.resolve_listing_lgas(wh.rollup, wh.bridge, wh.current_lgas).select(
+            "listing_id", "fact_month", F.coalesce("listing_lga_code", F.lit(UNKNOWN_MEMBER)).alias("lga_code"), "revenue_active")
+        return rows.distinct().groupBy("lga_code").agg(F.count("*").alias(f"listing_months_{name}"),
+                                                       F.sum("revenue_active").cast("decimal(22,2)").alias(f"revenue_{name}"))
+
+    columns = [f"{measure}_{side}" for measure in ("listing_months", "revenue") for side in ("before", "after")]
+    both = located(before, "before").join(located(after, "after"), "lga_code", "full_outer")
+    return both.select("lga_code", *[F.coalesce(c, F.lit(0)).cast("decimal(22,2)" if "revenue" in c else "bigint").alias(c)
+                                     for c in columns])
+
+
+def loads_compared(spark: SparkSession, path: str) -> DataFrame:
+    """Each load's figures per month, as readers saw them then, and how they differ from the load before.
+
+    One row per load of the current build and fact month: ``as_of`` is the last month
+    loaded, ``revision`` the change of revenue, null in a month's first load.
+    """
+    current = read_manifest(spark, path.rstrip("/"))
+    loads = sorted(r[0] for r in manifests(spark, path.rstrip("/")).where(F.col("build") == F.lit(current.build))
+                   .select("load").distinct().collect())
+    figures = None
+    for number in loads:
+        wh = StoredWarehouse(spark, path, number)
+        per_listing = wh.fact.groupBy("fact_month", "listing_id").agg(
+            F.bool_or("active_flag").alias("active"), F.sum("revenue_active").alias("revenue"))
+        rows = per_listing.groupBy("fact_month").agg(
+            F.count_if("active").alias("active_listings"), F.sum("revenue").cast("decimal(22,2)").alias("estimated_revenue"))
+        rows = rows.select(F.lit(number).alias("load"), F.lit(max(wh.manifest.periods)).alias("as_of"), "*")
+        figures = rows if figures is None else figures.unionByName(rows)
+    before = Window.partitionBy("fact_month").orderBy("load")
+    return figures.withColumn("revision", (F.col("estimated_revenue") - F.lag("estimated_revenue").over(before))
+                              .cast("decimal(22,2)")).select("as_of", "fact_month", "active_listings", "estimated_revenue", "revision")

@@ -102,7 +102,7 @@ def test_bootstrap_again_starts_over(spark):
     src, path = sources(spark, lines()[:5]), fresh(spark)
     warehouse.sequential_build(spark, src, path, "skip")
     warehouse.bootstrap(spark, src, path, "skip")
-    assert warehouse.last_committed_load(spark, path) == 1
+    assert [p.month for p in warehouse.read_manifest(spark, path).periods] == [5]
     assert {r.fact_month.month for r in warehouse.StoredWarehouse(spark, path).fact.collect()} == {5}
 
 
@@ -117,6 +117,61 @@ def test_new_suburb_resolves_from_its_load_on(spark):
     assert wh.fact.where("listing_id = 9 and listing_lga_dim_id <> '-1'").count() == 1
 
 
+def test_month_after_a_failed_one_waits_until_it_is_redone(spark):
+    src, path = sources(spark, lines()), fresh(spark)
+    warehouse.bootstrap(spark, src, path, "skip")
+    # Made up for the test: a location that no LGA has fails the relationship test.
+    broken = file_lines(src, "06_2020.csv").withColumn("listing_neighbourhood", F.lit("Nowhere"))
+    with pytest.raises(Exception, match="relationships"):
+        warehouse.apply_month(spark, path, broken)
+    with pytest.raises(ValueError, match="2020-06-01 didn't complete"):
+        warehouse.apply_month(spark, path, file_lines(src, "07_2020.csv"), "skip")
+    wh = warehouse.resume(spark, path, src.listings, "skip")
+    assert [p.month for p in wh.manifest.periods] == [5, 6, 7]
+    assert rows(wh.fact) == rows(WarehouseModel(src).fact)
+    assert rows(wh.clean) == rows(WarehouseModel(src).clean)
+
+
+def tables(wh):
+    return [rows(t) for t in (wh.sources.listings, wh.sources.lga_suburbs, wh.clean, wh.bridge, wh.fact, wh.dims.host, wh.dims.lga)]
+
+
+def test_failed_backfill_leaves_the_warehouse_and_earlier_loads_stay_readable(spark, built):
+    src, path = sources(spark, lines()), fresh(spark)
+    warehouse.sequential_build(spark, src, path, "skip")
+    may, now = tables(warehouse.StoredWarehouse(spark, path, 1)), tables(warehouse.StoredWarehouse(spark, path))
+    broken = sources(spark, [listing_line("8", listing_neighbourhood="Nowhere")], suburbs=(("ALPHA", "DELTA"),))
+    with pytest.raises(Exception, match="relationships"):
+        warehouse.backfill(spark, broken, path)
+    assert tables(warehouse.StoredWarehouse(spark, path)) == now
+    assert tables(warehouse.StoredWarehouse(spark, path, 1)) == may
+    compared = {(r.as_of.month, r.fact_month.month): (r.estimated_revenue, r.revision) for r in warehouse.loads_compared(spark, path).collect()}
+    assert compared[5, 5] == (2000, None) and compared[6, 5] == (3000, 1000) and compared[7, 5] == (3000, 0)
+
+
+def test_new_lga_lists_correct_all_months(spark):
+    own = [*lines(), listing_line("9", "20200513000000", "2020-05-13", listing_neighbourhood="Gamma", host_neighbourhood="Alpha")]
+    src, path = sources(spark, own), fresh(spark)
+    before = warehouse.backfill(spark, src, path, "skip")
+    lists = {"lgas": (("10060", "Delta"),), "suburbs": (("DELTA", "GAMMA"),)}
+    newer = sources(spark, own, **lists)
+    after = warehouse.apply_lga_mapping(spark, path, newer.lga_codes, newer.lga_suburbs, "skip")
+    assert rows(after.fact) == rows(WarehouseModel(newer).fact)
+    lgas = {r.lga_code: (r.valid_from.year, r.valid_to is None) for r in after.dims.lga.collect()}
+    assert lgas == {"10050": (1900, False), "10060": (1900, True)}
+    effect = {r.lga_code: tuple(r)[1:] for r in warehouse.mapping_effect(before, after).collect()}
+    assert effect == {"10050": (6, 0, 6000, 0), "10060": (0, 1, 0, 1000), "-1": (1, 6, 1000, 6000)}
+    back = warehouse.apply_lga_mapping(spark, path, src.lga_codes, src.lga_suburbs, "skip")
+    assert rows(back.fact) == rows(before.fact)
+
+
+def test_lists_that_change_nothing_rebuild_no_month(spark):
+    src, path = sources(spark, lines()), fresh(spark)
+    before = warehouse.backfill(spark, src, path, "skip")
+    after = warehouse.apply_lga_mapping(spark, path, src.lga_codes, src.lga_suburbs, "skip")
+    assert after.manifest.folders[warehouse.FACT] == before.manifest.folders[warehouse.FACT]
+
+
 def test_lga_code_with_two_names_keeps_the_grain(spark):
     src = sources(spark, lines()[:2], lgas=(("10050", "Alpha"), ("10050", "Alpha Shire")),
                   suburbs=(("ALPHA", "BETA"), ("ALPHA SHIRE", "GAMMA")))
