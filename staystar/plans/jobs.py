@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staystar.plans import analyses, dashboards, history, silver, star, warehouse
+from staystar.plans import analyses, dashboards, history, market, silver, star, warehouse
 from staystar.plans.pipeline import WarehouseModel
 from staystar.session import new_workspace, publish
 from staystar.sources.raw import read_sources, scan_monthly_extracts
@@ -378,3 +378,61 @@ def room_type_revenue_by_lga(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per active listing by listing LGA and room type over the trailing year."""
     m = model(spark, root)
     return analyses.room_type_revenue_by_lga(m.fact, m.dims)
+
+
+# ---------------------------------------------------------------- market
+
+def market_overview_by_filter(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Market KPIs under every value of each dashboard filter; ``filters`` narrow the fact first."""
+    m = model(spark, root)
+    return market.market_overview_by_filter(m.fact, m.dims, **filters)
+
+
+def lga_stays_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Stays expected per listing LGA next month, with a backtest on the latest month."""
+    m = model(spark, root)
+    return market.lga_stays_forecast(m.fact, m.dims)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue from clean listings to fact and marts."""
+    m = model(spark, root)
+    return market.revenue_reconciliation(m.clean, m.fact)
+
+
+def host_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts that appear for the last time, per month, and the revenue they leave behind."""
+    return market.host_churn(model(spark, root).clean)
+
+
+def host_market_share_by_lga(spark: SparkSession, root: str) -> DataFrame:
+    """How much of an LGA's revenue its largest host takes and how few hosts earn half of it."""
+    m = model(spark, root)
+    return market.host_market_share_by_lga(m.fact, m.dims, m.rollup)
+
+
+def supply_vs_census(spark: SparkSession, root: str) -> DataFrame:
+    """Short-stay supply per resident and its revenue against local rent, per LGA."""
+    m = model(spark, root)
+    return market.supply_vs_census(m.fact, m.dims, m.sources.census_g01, m.sources.census_g02)
+
+
+def like_for_like_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly prices followed on listings that both months have, per LGA and overall."""
+    m = model(spark, root)
+    return market.like_for_like_price_index(m.rollup, star.resolve_listing_lgas(m.rollup, m.bridge, m.current_lgas))
+
+
+def load_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Size, quality and freshness of every file load; sudden changes in size are logged."""
+    summary = publish(market.load_run_summary(read_sources(spark, root).listings), f"{new_workspace(spark, 'loads')}/summary")
+    for line in market.sudden_changes(summary):
+        log.warning("sudden change in size: %s", line)
+    return summary
+
+
+def warehouse_as_of_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the months one by one and show how each load revises figures already reported."""
+    path = new_workspace(spark, "warehouse")
+    warehouse.sequential_build(spark, read_sources(spark, root), path, on_quality_failure="warn")
+    return warehouse.loads_compared(spark, path)

@@ -79,6 +79,16 @@ def build_dimensions(ranked: DataFrame, bridge: DataFrame) -> Dimensions:
 
 # ---------------------------------------------------------------- roll-up
 
+def row_stays():
+    """Nights booked in an observation's next 30 days; 0 when it isn't available."""
+    return F.when(F.col("has_availability"), F.lit(30) - F.coalesce(F.col("availability_30"), F.lit(0))).otherwise(0)
+
+
+def row_revenue():
+    """An observation's nights booked times its price; a missing price counts as 0."""
+    return row_stays().cast("decimal(10,0)") * F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)"))
+
+
 def listing_monthly_rollup(clean: DataFrame) -> DataFrame:
     """One row per (listing_id, fact_month) with activity, price, rating, stays and revenue.
 
@@ -89,16 +99,14 @@ def listing_monthly_rollup(clean: DataFrame) -> DataFrame:
     combine; means are exact decimal sums over counts.
     """
     avail = F.col("has_availability")
-    stays = F.when(avail, F.lit(30) - F.coalesce(F.col("availability_30"), F.lit(0))).otherwise(0)
-    revenue = stays.cast("decimal(10,0)") * F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)"))
     return (clean.where(F.col("updated_at").isNotNull())
             .groupBy("listing_id", F.trunc(F.col("updated_at").cast("date"), "month").alias("fact_month"))
             .agg(F.min("updated_at").alias("min_fact_ts"),
                  F.bool_or(avail).alias("active_flag"),
                  decimal_mean("price", 2, "decimal(10,2)").alias("avg_price"),
                  decimal_mean("review_scores_rating", 2, "decimal(5,2)").alias("avg_review_rating"),
-                 F.sum(stays.cast("bigint")).alias("total_stays_active"),
-                 F.sum(revenue).cast("decimal(12,2)").alias("revenue_active"),
+                 F.sum(row_stays().cast("bigint")).alias("total_stays_active"),
+                 F.sum(row_revenue()).cast("decimal(12,2)").alias("revenue_active"),
                  F.max("host_id").alias("host_id"),
                  F.max("property_type").alias("property_type"),
                  F.max("room_type").alias("room_type"),
