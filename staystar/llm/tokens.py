@@ -136,7 +136,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
             ends.append(ends[-1] + len(ids[-1]))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # or ids that are used twice would be worked out twice
 
 
 def text_of(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
@@ -145,7 +145,8 @@ def text_of(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        own = codec(definition.value)
-        return pa.array([None if row is None else own.decode(row) for row in rows.to_pylist()], pa.string())
+        own, ids, ends = codec(definition.value), rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+        return pa.array([own.decode(ids[start:end].tolist()) if known else None for (start, end), known in zip(
+            pairwise(ends), rows.is_valid().to_pylist(), strict=True)], pa.string())
 
     return decode(ids)
