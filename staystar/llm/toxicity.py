@@ -26,6 +26,7 @@ from staystar.llm.tables import stored
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëíîïñóôöùúûü"
 SIZE = len(LETTERS) + 1  # the letters and, as 0, whatever parts words
 IDS = {c: i for i, c in enumerate(LETTERS, 1)}
+LATIN = frozenset(LETTERS)
 # What a written sign can stand for besides itself.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
         "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
@@ -93,11 +94,27 @@ class Lexicon:
         self.starts = {w[:k] for w in words for k in range(1, len(w) + 1)}
 
 
-def common_words(texts: DataFrame, most: int = 50_000) -> Lexicon:
-    """The words of Latin letters that ``texts`` has most often; ``most`` bounds what reaches the driver."""
-    words = (texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-             .where(F.col("word").rlike(f"^[{LETTERS}]{{1,{LONGEST}}}$")).groupBy("word").agg(F.count("*").alias("n")))
-    words = stored(words, "toxicity-words")
+def common_words(docs: DataFrame, most: int = 50_000) -> Lexicon:
+    """The words of Latin letters that all texts together have most often.
+
+    ``most`` is the size of the vocabulary; rarer words are read by their letters alone.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch["t"]:
+                found.update(text.lower().split())
+                if len(found) > 500_000:
+                    yield table(found)
+                    found = Counter()
+        yield table(found)
+
+    def table(found: Counter) -> pd.DataFrame:
+        rows = [(w, n) for w, n in found.items() if len(w) <= LONGEST and LATIN.issuperset(w)]
+        return pd.DataFrame(rows, columns=["word", "n"], dtype=object)
+
+    texts = docs.select(F.col("text").alias("t")).where("t is not null")
+    words = stored(texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "toxicity-words")
     total = words.agg(F.sum("n")).first()[0] or 1
     return Lexicon({r.word: r.n for r in words.where("n > 2").orderBy(F.desc("n"), "word").limit(most).collect()}, total)
 
@@ -373,7 +390,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_la
     sample = label_sample(labels, label, max_labelled, usable)
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                    .repartition(spark.sparkContext.defaultParallelism * 2, F.xxhash64("doc_id")), "toxicity-labelled")
-    lexicon = common_words(texts)
+    lexicon = common_words(docs)
     words = spark.sparkContext.broadcast(lexicon)
 
     alone = without_near_copies(texts)
