@@ -17,10 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staystar.llm.labelled import label_sample
+from staystar.llm.labelled import known_labels
 from staystar.llm.tables import stored
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëíîïñóôöùúûü"
@@ -195,7 +197,10 @@ class Reader:
     """
 
     def __init__(self, model: np.ndarray, lexicon: Lexicon, known: dict | None = None):
-        self.model, self.lexicon, self.known, self.seen = model.tolist(), lexicon, known, {}
+        self.model, self.lexicon, self.known = model.tolist(), lexicon, known
+        self.seen: dict[str, tuple[str, ...]] = {}
+        self.empty: set[str] = set()  # words seen that have no part that counts
+        self.begun = None if known is None else {p[:3] for p in known}
         q = np.arange(1, SIZE)
         twice = model[:, q, q][:, :, None] + model[q, q][None]
         signs = " " + LETTERS
@@ -260,15 +265,23 @@ class Reader:
             words.add(" ".join(written[at:end]))
             at = single.find(b"\1\1\1", end)
         found: set[str] = set()
-        seen = self.seen
-        for word in words:
+        seen, empty, begun = self.seen, self.empty, self.begun
+        for word in words - empty:
             parts = seen.get(word)
             if parts is None:
-                if len(seen) > 300_000:
+                # A plain word begins like its parts, also with doubled letters left out after the third.
+                if (begun is not None and word[:3] not in begun and 3 < len(word) <= LONGEST and word.isalpha()
+                        and word[0] != word[1] != word[2] != word[3]):
+                    continue
+                parts = self.parts(word)
+                if len(seen) + len(empty) > 400_000:
                     seen.clear()
-                parts = seen[word] = self.parts(word)
-            if parts:
-                found.update(parts)
+                    empty.clear()
+                if parts:
+                    seen[word] = parts
+                else:
+                    empty.add(word)
+            found.update(parts)
         return found
 
 
@@ -291,65 +304,53 @@ def _summary(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
     return row
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, weight: float = 0.1) -> np.ndarray:
-    beta = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (p - y) + weight * beta
-        beta -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + weight * np.eye(len(beta)), slope)
-    return beta
-
-
 def _shingles(text: str | None) -> np.ndarray:
     """Hashes of each three words in a row, without repeats; of all words if there are fewer."""
     words = (text or "").lower().encode().split()
-    return np.unique(np.array([xxhash.xxh64_intdigest(b" ".join(x)) for x in zip(words, words[1:], words[2:], strict=False)]
-                              or [xxhash.xxh64_intdigest(b" ".join(words))], "u8"))
+    if len(words) < 3:
+        return np.array([xxhash.xxh64_intdigest(b" ".join(words))], "u8")
+    each = np.array([xxhash.xxh64_intdigest(word) for word in words], "u8")
+    return np.unique(each[:-2] * ODD[0] + each[1:-1] * ODD[1] + each[2:])
 
 
 def _signature(shingles: np.ndarray) -> list[int]:
     """Sixteen values of four min-hashes each: texts with a similarity of 0.8 share one with a chance of 0.9998."""
-    least = np.array([(shingles * odd).min() for odd in ODD], "<u8").reshape(16, 4)
-    return [xxhash.xxh64_intdigest(row.tobytes(), k) >> 1 for k, row in enumerate(least)]
+    least = np.min([np.multiply.outer(ODD, shingles[at:at + 4096]).min(axis=1) for at in range(0, len(shingles), 4096)], axis=0)
+    return [xxhash.xxh64_intdigest(row.tobytes(), k) >> 1 for k, row in enumerate(least.astype("<u8").reshape(16, 4))]
 
 
-def without_near_copies(texts: DataFrame, similar: float = 0.8) -> set[int]:
-    """The ids of ``texts`` (doc_id, text), in order, that are no near copy of one kept before.
+def first_copies(texts: DataFrame, similar: float = 0.8) -> DataFrame:
+    """The ids of ``texts`` (doc_id, text) that are no near copy of an earlier one, as a column ``doc_id``.
 
     A near copy has at least the share ``similar`` of both texts' shingles in
-    common.  Equal signatures only tell which texts to compare; the driver gets
-    the shingles of just these, as 32 bits each.
+    common.  Each text is compared with the first one under each value of its
+    signature, so the work grows with the texts and not with their pairs.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id, "s": [_signature(_shingles(t)) for t in batch.text]})
+            found = [_shingles(t) for t in batch.text]
+            yield pd.DataFrame({"doc_id": batch.doc_id, "s": [_signature(x) for x in found],
+                                "shingles": [np.unique((x >> np.uint64(32)).astype("<u4")).tobytes() for x in found]})
+
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), similar) >= similar
+                          for x, y in zip(a, b, strict=True)], dtype=bool)
+
+    signed = stored(texts.select("doc_id", "text").mapInPandas(sign, "doc_id long, s array<long>, shingles binary"),
+                    "toxicity-signatures")
+    values = signed.select("doc_id", F.explode("s").alias("value"))
+    first = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = values.join(first, "value").where("doc_id > first").select("doc_id", "first").distinct()
+    earlier = signed.select(F.col("doc_id").alias("first"), F.col("shingles").alias("others"))
+    compared = pairs.join(signed.select("doc_id", "shingles"), "doc_id").join(earlier, "first")
+    copies = compared.where(alike("shingles", "others")).select("doc_id").distinct()
+    return signed.select("doc_id").distinct().join(copies, "doc_id", "left_anti")
 
-    signed = stored(texts.select("doc_id", "text").mapInPandas(sign, "doc_id long, s array<long>"), "toxicity-signatures")
-    shared = signed.select(F.explode("s").alias("value")).groupBy("value").count().where("count > 1")
-    pairs = signed.select("doc_id", F.explode("s").alias("value")).join(shared, "value")
-    compared = {r.doc_id for r in pairs.select("doc_id").distinct().collect()}
-    some = texts.sparkSession.sparkContext.broadcast(compared)
 
-    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                if doc_id in some.value:
-                    found = _shingles(text)
-                    rows.append((doc_id, _signature(found), np.unique((found >> np.uint64(32)).astype("<u4")).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "s", "shingles"])
-
-    kept = {r.doc_id for r in signed.select("doc_id").distinct().collect()} - compared
-    by_value: dict[int, list[np.ndarray]] = {}
-    for doc_id, values, packed in sorted(texts.select("doc_id", "text").mapInPandas(
-            shingle, "doc_id long, s array<long>, shingles binary").collect()):
-        own = np.frombuffer(packed, "<u4")
-        others = {id(x): x for v in values for x in by_value.get(v, ())}.values()
-        if not any(_similarity(own, x, similar) >= similar for x in others):
-            kept.add(doc_id)
-            for v in values:
-                by_value.setdefault(v, []).append(own)
-    return kept
+def without_near_copies(texts: DataFrame, similar: float = 0.8) -> set[int]:
+    """The ids that ``first_copies`` finds, as a set, for a few texts."""
+    return {r.doc_id for r in first_copies(texts, similar).collect()}
 
 
 def _similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -377,48 +378,49 @@ class ToxicityModel:
         return score
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_labelled: int = 20_000,
-        label: str = "toxic") -> ToxicityModel:
-    """Learn from up to ``max_labelled`` labelled documents and from the letters of all.
+def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "toxic",
+        least_share: float = 1e-4) -> ToxicityModel:
+    """Learn from all labelled documents (those that ``usable`` allows) and from the letters and words of all.
 
     Near copies among the labelled count once, else the words of one text with
-    many copies would look telling.  With no toxic or no clean document among
-    them every text scores the share of toxic ones.
+    many copies would look telling.  A part tells something if toxic texts have it
+    more often than chance would explain among so many parts, and if their number is
+    at least two and ``least_share`` of the labelled: parts then stay few however many
+    texts there are.  With no toxic or no clean document among them every text scores
+    the share of toxic ones.
     """
     spark = docs.sparkSession
     letters = letter_model(letter_triples(docs))
-    sample = label_sample(labels, label, max_labelled, usable)
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                   .repartition(spark.sparkContext.defaultParallelism * 2, F.xxhash64("doc_id")), "toxicity-labelled")
-    lexicon = common_words(docs)
-    words = spark.sparkContext.broadcast(lexicon)
-
-    alone = without_near_copies(texts)
-    kept = spark.sparkContext.broadcast(alone)
+    words = spark.sparkContext.broadcast(common_words(docs))
+    labelled = stored(docs.select("doc_id", "text").join(known_labels(labels, label, usable), "doc_id"), "toxicity-labelled")
+    alone = stored(first_copies(labelled), "toxicity-first-copies")
+    texts = labelled.join(alone, "doc_id")
+    toxic, n = texts.agg(F.count_if(F.col("y") == 1), F.count("*")).first()
+    base = (toxic + 0.5) / (n + 1)
+    if not 0 < toxic < n:
+        return ToxicityModel(letters, words.value, {}, base, np.r_[np.zeros(FEATURES - 1), math.log(base / (1 - base))])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader, found = Reader(letters, words.value), (Counter(), Counter())
         for batch in batches:
-            for doc_id, text, y in zip(batch.doc_id, batch.text, batch.y, strict=True):
-                if doc_id in kept.value:
-                    found[y == 1].update(reader.read(text))
-            if len(found[0]) + len(found[1]) > 1_000_000:
-                yield _table(found)
-                found = (Counter(), Counter())
-        yield _table(found)
-
-    def _table(found: tuple[Counter, Counter]) -> pd.DataFrame:
+            for text, y in zip(batch.text, batch.y, strict=True):
+                found[y == 1].update(reader.read(text))
+                if len(found[0]) + len(found[1]) > 1_000_000:
+                    yield table(found)
+                    found = (Counter(), Counter())
+        yield table(found)
+
+    def table(found: tuple[Counter, Counter]) -> pd.DataFrame:
         parts = list(found[0].keys() | found[1].keys())
-        return pd.DataFrame({"part": parts, "toxic": [found[1][p] for p in parts], "clean": [found[0][p] for p in parts]})
-
-    ys = [r.y for r in texts.where(F.col("doc_id").isNotNull()).select("doc_id", "y").distinct().collect()
-          if r.doc_id in alone]
-    base = (sum(y == 1 for y in ys) + 0.5) / (len(ys) + 1)
-    if not 0 < sum(y == 1 for y in ys) < len(ys):
-        return ToxicityModel(letters, lexicon, {}, base, np.r_[np.zeros(FEATURES - 1), math.log(base / (1 - base))])
-    totals = (texts.mapInPandas(count, "part string, toxic long, clean long").groupBy("part")
+        return pd.DataFrame({"part": pd.Series(parts, dtype=object), "toxic": [found[1][p] for p in parts], "clean": [found[0][p] for p in parts]})
+
+    totals = (texts.select("text", "y").mapInPandas(count, "part string, toxic long, clean long").groupBy("part")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where((F.col("toxic") > 1) & (F.col("toxic") > 1.5 * base * (F.col("toxic") + F.col("clean")))))
+              .where((F.col("toxic") >= max(2, math.ceil(least_share * n)))
+                     & (F.col("toxic") > 1.5 * base * (F.col("toxic") + F.col("clean")))))
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    sure = F.col("toxic") * F.ln(share / base) + F.when(share < 1, F.col("clean") * F.ln((1 - share) / (1 - base))).otherwise(0)
+    totals = totals.where(sure >= math.log(n) / 2)
     counts = {r.part: (r.toxic, r.clean) for r in totals.collect()}
     model = spark.sparkContext.broadcast(counts)
 
@@ -426,17 +428,17 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_la
         reader = Reader(letters, words.value, model.value)
         for batch in batches:
             rows = []
-            for doc_id, text, y in zip(batch.doc_id, batch.text, batch.y, strict=True):
-                if doc_id in kept.value:
-                    pairs = np.array([model.value[p] for p in reader.read(text)] or [(0, 0)], float)
-                    pairs[:, 0 if y == 1 else 1] -= 1  # its own share of the counts, else it would vouch for itself
-                    rows.append((int(y == 1), _summary(*np.maximum(pairs, 0).T, base)))
+            for text, y in zip(batch.text, batch.y, strict=True):
+                pairs = np.array([model.value[p] for p in reader.read(text)] or [(0, 0)], float)
+                pairs[:, 0 if y == 1 else 1] -= 1  # its own share of the counts, else it would vouch for itself
+                rows.append((float(y == 1), _summary(*np.maximum(pairs, 0).T, base)[:-1]))
             yield pd.DataFrame(rows, columns=["y", "x"])
 
-    rows = texts.mapInPandas(summarise, "y int, x array<double>").collect()
-    x, y = np.array([r.x for r in rows]), np.array([r.y for r in rows], float)
-    order = np.lexsort((*x.T, y))  # sums in floating point then don't depend on the order of tasks
-    return ToxicityModel(letters, lexicon, counts, base, _logistic(x[order], y[order]))
+    rows = stored(texts.select("text", "y").mapInPandas(summarise, "y double, x array<double>"), "toxicity-evidence")
+    last = LogisticRegression(featuresCol="x", labelCol="y", regParam=0.1 / n, standardization=False).fit(
+        rows.select("y", array_to_vector("x").alias("x")))
+    # Sums in floating point depend on the order of tasks; rounded weights don't.
+    return ToxicityModel(letters, words.value, counts, base, np.round(np.r_[last.coefficients.toArray(), last.intercept], 6))
 
 
 def scores(text: Column, model: ToxicityModel, docs: DataFrame) -> Column:
