@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from staystar.streaming import extracts
 from tests.rows import LANDED, listing_line, listings_df
 
@@ -24,3 +26,18 @@ def test_files_of_one_load_add_up_over_batches_and_restarts(spark, tmp_path):
     assert loaded() == ["1", "2", "3", "4", "5", "6"]
     land(["1", "2", "7"], LANDED + dt.timedelta(hours=3))  # the file again
     assert loaded() == ["1", "2", "7"]
+
+
+def _without_size_guess(spark, choose, lines) -> str:
+    """The plan of ``choose`` when table sizes suggest no broadcast, as with large extracts."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return choose(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_landed_lines_are_not_gathered_by_load(spark):
+    lines = extracts.monthly_lines(listings_df(spark, [listing_line("1")])).withColumn("landed", F.lit(1))
+    assert "SortMergeJoin" not in _without_size_guess(spark, extracts.latest_landed, lines)
