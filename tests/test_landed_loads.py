@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from staystar.plans import warehouse
 from staystar.streaming import extracts
 from tests.rows import LANDED, listing_line, listings_df
 
@@ -41,3 +42,7 @@ def _without_size_guess(spark, choose, lines) -> str:
 def test_landed_lines_are_not_gathered_by_load(spark):
     lines = extracts.monthly_lines(listings_df(spark, [listing_line("1")])).withColumn("landed", F.lit(1))
     assert "SortMergeJoin" not in _without_size_guess(spark, extracts.latest_landed, lines)
+
+
+def test_lines_are_not_gathered_by_file(spark):
+    assert "SortMergeJoin" not in _without_size_guess(spark, warehouse.latest_file_loads, listings_df(spark, [listing_line("1")]))
