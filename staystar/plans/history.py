@@ -4,14 +4,14 @@ The one-pass history (``star.host_history`` and friends) is what a data
 team runs.  These jobs replay the monthly loads one after another with the
 snapshot merge, carrying the stored history from load to load, which is
 how the history is maintained incrementally and how the one-pass build is
-checked.  Typed lines are written once, partitioned by load number, so
-each step reads only the loads it needs and the loop's lineage is cut at
-every stored history.
+checked.  What the steps start from is written once, partitioned by load
+number, so each step reads only the loads it needs and the loop's lineage
+is cut at every stored history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staystar.operators.scd2 import empty_history, scd2_merge, with_version_id
@@ -30,6 +30,20 @@ def _staged_typed(spark: SparkSession, sources: RawSources, path: str) -> tuple[
     return staged, loads
 
 
+def _host_rows_by_load(sources: RawSources, path: str) -> DataFrame:
+    """Host columns of every observation that clean listings hold after some load.
+
+    A row is held from its own load (``file_order``) until the load ``until`` replaces it
+    (NULL: never), so the state after any load is a filter and lines are deduplicated once.
+    """
+    ranked = silver.ranked_observations(silver.typed_lines(scan_monthly_extracts(sources.listings)))
+    group = Window.partitionBy("listing_id", "scraped_date").orderBy("file_order")
+    held = ranked.where("winner_at_load").withColumn("until", F.lead("file_order").over(group))
+    rows = silver.host_rows(held).where("until is null or until > file_order")
+    return publish(rows.select("host_id", *silver.HOST_ATTRIBUTES, "updated_at", "until", "file_order"),
+                   f"{path}/host_rows", partition_by=["file_order"])
+
+
 def host_history_replay(spark: SparkSession, sources: RawSources, path: str) -> DataFrame:
     """Host history after merging the cumulative current state of loads 1..k, for k = 1..n.
 
@@ -37,10 +51,12 @@ def host_history_replay(spark: SparkSession, sources: RawSources, path: str) ->
     load's as-of time (the first day of the next month), which cannot
     happen with cumulative loads but keeps the rule whole.
     """
-    staged, loads = _staged_typed(spark, sources, path)
+    rows = _host_rows_by_load(sources, path)
+    lines = scan_monthly_extracts(sources.listings)
+    loads = sorted(tuple(r) for r in lines.select("file_order", "period").distinct().collect())
     history = None
     for load, period in loads:
-        clean = silver.clean_listings(staged.where(F.col("file_order") <= load))
+        clean = rows.where((F.col("file_order") <= load) & (F.col("until").isNull() | (F.col("until") > load)))
         current = silver.current_hosts(clean)
         if history is None:
             history = empty_history(current, "host_id", silver.HOST_ATTRIBUTES)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staystar.operators.scd2 import empty_history, scd2_merge
-from staystar.plans import jobs
+from staystar.plans import history, jobs, silver
+from staystar.sources.raw import scan_monthly_extracts
 from tests.conftest import data_dir
+from tests.rows import listing_line, sources
 
 ATTRS = ["name"]
 TS = dt.datetime
@@ -91,3 +93,20 @@ def test_history_does_not_depend_on_partitioning(spark):
                              src.census_g01, src.census_g02)
     b = WarehouseModel(shuffled).dims.host
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_rows_held_after_each_load_match_clean_listings(spark, tmp_path):
+    lines = [listing_line("1", "20200510000000", "2020-05-10", host_name="First"),
+             listing_line("1", "20200511000000", "2020-05-10", host_name="Second", source_file="06_2020.csv"),
+             listing_line("1", "20200509000000", "2020-05-10", host_name="Older", source_file="07_2020.csv"),
+             listing_line("1", "20200512000000", "2020-05-10", host_id=None, source_file="08_2020.csv"),
+             listing_line("2", "20200510000000", "2020-05-12", host_id="20", source_file="06_2020.csv"),
+             listing_line("2", "20200510000000", "2020-05-12", host_id="20", source_file="07_2020.csv")]
+    given = sources(spark, lines)
+    rows = history._host_rows_by_load(given, str(tmp_path))
+    typed = silver.typed_lines(scan_monthly_extracts(given.listings))
+    for load in range(1, 5):
+        held = rows.where((F.col("file_order") <= load) & (F.col("until").isNull() | (F.col("until") > load)))
+        clean = silver.host_rows(silver.clean_listings(typed.where(F.col("file_order") <= load)))
+        columns = ["host_id", *silver.HOST_ATTRIBUTES, "updated_at"]
+        assert sorted(map(str, held.select(columns).collect())) == sorted(map(str, clean.select(columns).collect()))
