@@ -23,38 +23,50 @@ MONEY = "decimal(22,2)"
 def _attributes(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Fact rows with the dimension values that dashboards filter by; unknown versions give NULL."""
     return (fact.join(dims.neighbourhood.select("neighbourhood_dim_id", "listing_neighbourhood"), "neighbourhood_dim_id", "left")
-            .join(dims.property.select("property_dim_id", *silver.PROPERTY_ATTRIBUTES), "property_dim_id", "left")
-            .join(dims.host.select("host_dim_id", "host_is_superhost"), "host_dim_id", "left"))
+            .join(dims.property.select("property_dim_id", *silver.PROPERTY_ATTRIBUTES), "property_dim_id", "left"))
 
 
-def _per_listing(rows: DataFrame, *values: str) -> DataFrame:
-    """One row per listing, month and ``values``; repeated fact rows are counted in ``n`` and ``revenue``."""
-    return rows.groupBy("listing_id", "fact_month", *values).agg(
-        F.first("host_dim_id").alias("host_dim_id"), F.bool_or("host_is_superhost").alias("superhost"),
-        F.bool_or("active_flag").alias("active"), F.max(to_cents("avg_price")).alias("cents"),
-        F.count("*").alias("n"), F.sum("revenue_active").alias("revenue"))
+def _counted_once(rows: DataFrame, key: str, mark: str, filters: list[str]) -> DataFrame:
+    """Choose the rows that count for their ``key`` under each filter, so that distinct keys are plain counts.
+
+    Of a key's rows with one filter value, one counts in each month (``<filter>_month``) and
+    one over all months (``<filter>_ever``): 2 if ``mark`` is true in any of them, else 1.
+    The other rows get 0.  All rows of a key have to be in one partition, where
+    they are sorted once per filter.
+    """
+    for name in filters:
+        group = [key] if name == "none" else [key, name]
+        order = F.col(mark).desc_nulls_last()
+        for turn, own, by in (("month", [*group, "fact_month"], [order]), ("ever", group, [F.col("fact_month"), order])):
+            first = F.row_number().over(Window.partitionBy(*own).orderBy(*by)) == 1
+            marked = F.coalesce(F.bool_or(mark).over(Window.partitionBy(*own)), F.lit(False))
+            rows = rows.withColumn(f"{name}_{turn}", F.when(first, F.when(marked, 2).otherwise(1)).otherwise(0).cast("tinyint"))
+    return rows
 
 
-def _figures(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """The KPIs of one filter's values, per month and over all months.
+def _hosts(listings: DataFrame, dims: Dimensions, filters: list[str]) -> DataFrame:
+    """Host versions by month and filter values.
 
-    A month has one row per listing and value, so its listings are plain counts.  For all
-    months together, only a listing's first active row under a value counts; the
-    window needs no more than a listing's few rows.  Hosts are combined before they
-    are counted, so one with a large share of all rows makes no large task.
+    Repeated rows are dropped before hosts are gathered, so one with a large share of
+    all listings makes no large task.
     """
-    own = rows.select(value.cast("string").alias("filter_value"), "*")
-    turn = Window.partitionBy("listing_id", "filter_value").orderBy(F.col("active").desc_nulls_last(), "fact_month")
-    own = own.withColumn("first", F.coalesce(F.col("active"), F.lit(False)) & (F.row_number().over(turn) == 1))
-    hosts = (own.where(F.col("host_dim_id") != UNKNOWN_MEMBER).groupBy("filter_value", "fact_month", "host_dim_id")
-             .agg(F.bool_or("superhost").alias("superhost")))
+    hosts = listings.where(F.col("host_dim_id") != UNKNOWN_MEMBER).select("host_dim_id", "fact_month", *filters[1:]).distinct()
+    superhosts = dims.host.select("host_dim_id", F.col("host_is_superhost").alias("superhost"))
+    known_hosts = hosts.repartition("host_dim_id").join(superhosts, "host_dim_id", "left")
+    return _counted_once(known_hosts, "host_dim_id", "superhost", filters).drop("host_dim_id", "superhost")
+
+
+def _figures(listings: DataFrame, hosts: DataFrame, name: str) -> DataFrame:
+    """The KPIs of one filter's values, per month and over all months."""
+    value = (F.lit(None) if name == "none" else F.col(name)).cast("string").alias("filter_value")
+    own = F.lit(True) if name == "host_neighbourhood_lga" else ~F.col("other_name")  # a row counts in sums once
     parts = []
-    for month, active in ((F.col("fact_month"), "active"), (F.lit(None).cast("date"), "first")):
-        market = own.groupBy("filter_value", month.alias("month_year")).agg(
-            F.count_if(active).alias("active_listings"), F.sum("revenue").cast(MONEY).alias("estimated_revenue"),
-            median_of_cents(F.when(F.col("active"), F.col("cents")), F.col("n")).alias("median_price"))
-        rate = (hosts.groupBy("filter_value", month.alias("month_year"), "host_dim_id").agg(F.bool_or("superhost").alias("superhost"))
-                .groupBy("filter_value", "month_year").agg(percent(F.count_if("superhost"), F.count("*")).alias("superhost_rate")))
+    for month, turn in ((F.col("fact_month"), F.col(f"{name}_month")), (F.lit(None).cast("date"), F.col(f"{name}_ever"))):
+        group = [value, month.alias("month_year")]
+        market = listings.groupBy(*group).agg(
+            F.count_if(turn == 2).alias("active_listings"), F.sum(F.when(own, F.col("revenue"))).cast(MONEY).alias("estimated_revenue"),
+            median_of_cents(F.when(F.col("active") & own, F.col("cents")), F.col("n")).alias("median_price"))
+        rate = hosts.groupBy(*group).agg(percent(F.count_if(turn == 2), F.count_if(turn > 0)).alias("superhost_rate"))
         m, r = market.alias("m"), rate.alias("r")
         parts.append(m.join(r, F.col("m.filter_value").eqNullSafe(F.col("r.filter_value"))
                             & F.col("m.month_year").eqNullSafe(F.col("r.month_year")), "left").select("m.*", "superhost_rate"))
@@ -67,24 +79,30 @@ def market_overview_by_filter(fact: DataFrame, dims: Dimensions, month: dt.date
                               accommodates: int | None = None) -> DataFrame:
     """Market KPIs per month and over all months, under every value of each dashboard filter.
 
-    The arguments narrow the fact first and combine in any way.  Fact rows are combined
-    to one per listing and month, written once, and every filter starts from those rows.
-    An LGA version with several names counts under each of them.
+    The arguments narrow the fact first and combine in any way.  Listings and hosts are
+    gathered once each, which shows the rows that count under every filter; the figures
+    are sums over the written rows.  An LGA version with several names counts under each
+    of them: its rows are repeated with ``other_name`` set, which only this filter adds up.
     """
-    names = dims.lga.select(F.col("lga_dim_id").alias("host_lga_dim_id"), F.col("lga_name").alias("host_lga")).distinct()
+    names = dims.lga.select(F.col("lga_dim_id").alias("host_lga_dim_id"), F.col("lga_name").alias("host_neighbourhood_lga")).distinct()
+    by_version = Window.partitionBy("host_lga_dim_id").orderBy("host_neighbourhood_lga")
+    names = names.withColumn("other_name", F.row_number().over(by_version) > 1)
     rows = _attributes(fact, dims)
     for column, wanted in (("fact_month", month), ("listing_neighbourhood", listing_neighbourhood), ("property_type", property_type),
                            ("room_type", room_type), ("accommodates", accommodates)):
         if wanted is not None:
             rows = rows.where(F.col(column) == F.lit(wanted))
     if host_neighbourhood_lga is not None:
-        rows = rows.join(names.where(F.col("host_lga") == host_neighbourhood_lga), "host_lga_dim_id", "left_semi")
+        rows = rows.join(names.where(F.col("host_neighbourhood_lga") == host_neighbourhood_lga), "host_lga_dim_id", "left_semi")
     folder = new_workspace(fact.sparkSession, "market")
-    values = ["listing_neighbourhood", *silver.PROPERTY_ATTRIBUTES]
-    listings = publish(_per_listing(rows, *values), f"{folder}/listings")
-    by_lga = publish(_per_listing(rows.join(names, "host_lga_dim_id", "left"), "host_lga"), f"{folder}/host_lgas")
-    parts = [_figures(listings, "none", F.lit(None)), _figures(by_lga, "host_neighbourhood_lga", F.col("host_lga")),
-             *[_figures(listings, v, F.col(v)) for v in values]]
+    filters = ["none", "listing_neighbourhood", *silver.PROPERTY_ATTRIBUTES, "host_neighbourhood_lga"]
+    named = rows.join(names, "host_lga_dim_id", "left").withColumn("other_name", F.coalesce("other_name", F.lit(False)))
+    combined = named.repartition("listing_id").groupBy("listing_id", "fact_month", "host_dim_id", "other_name", *filters[1:]).agg(
+        F.bool_or("active_flag").alias("active"), F.max(to_cents("avg_price")).alias("cents"),
+        F.count("*").alias("n"), F.sum("revenue_active").alias("revenue"))
+    listings = publish(_counted_once(combined, "listing_id", "active", filters).drop("listing_id"), f"{folder}/listings")
+    hosts = publish(_hosts(listings, dims, filters), f"{folder}/hosts")
+    parts = [_figures(listings, hosts, name) for name in filters]
     return reduce(DataFrame.unionByName, parts).select(
         "filter_name", "filter_value", "month_year", "active_listings", "estimated_revenue", "median_price", "superhost_rate")
 

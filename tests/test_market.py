@@ -147,6 +147,20 @@ def test_overview_equals_brute_force_under_any_filters(model):
         model, lambda v: "Delta" in v["host_neighbourhood_lga"] and v["room_type"] == ["Private room"] and v["accommodates"] == ["2"])
 
 
+def test_rows_that_count_once_per_filter(spark):
+    rows = spark.createDataFrame([(1, "a", 5, False), (1, "a", 6, True), (1, "b", 6, None), (1, "a", 6, False), (2, None, 5, None)],
+                                 "id long, kind string, fact_month int, active boolean")
+    marked = market._counted_once(rows, "id", "active", ["none", "kind"]).collect()
+
+    def counted(column, *by):
+        return sorted((*[str(r[c]) for c in by], r[column]) for r in marked if r[column])
+
+    assert counted("none_month", "id", "fact_month") == [("1", "5", 1), ("1", "6", 2), ("2", "5", 1)]
+    assert counted("none_ever", "id") == [("1", 2), ("2", 1)]
+    assert counted("kind_month", "id", "kind", "fact_month") == [("1", "a", "5", 1), ("1", "a", "6", 2), ("1", "b", "6", 1), ("2", "None", "5", 1)]
+    assert counted("kind_ever", "id", "kind") == [("1", "a", 2), ("1", "b", 1), ("2", "None", 1)]
+
+
 def test_summary_of_file_loads(spark):
     own = [*lines(), month_line("6", 6), month_line(None, 6), listing_line("7", scraped_date="2020-05-30", source_file="06_2020.csv"),
            listing_line("1", source_file="13_2020.csv")]
