@@ -49,6 +49,12 @@ def clean_model(spark):
     return WarehouseModel(sources(spark, lines))
 
 
+def test_both_tests_of_a_key_come_from_one_pass(spark):
+    rows = Q.key_tests(spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id long"), "t", "id")
+    assert sorted(map(tuple, rows.collect())) == [("t", "not_null:id", 2), ("t", "unique:id", 1)]
+    assert str(rows._jdf.queryExecution().optimizedPlan()).count("LogicalRDD") == 1
+
+
 def test_report_has_35_tests_and_passes_on_clean_input(clean_model):
     rows = warehouse.quality_report(clean_model).collect()
     assert len(rows) == 35
