@@ -17,13 +17,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staystar.llm.labelled import known_labels
-from staystar.llm.tables import stored
+from staystar.llm.tables import marked, only, stored, without
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëíîïñóôöùúûü"
 SIZE = len(LETTERS) + 1  # the letters and, as 0, whatever parts words
@@ -45,6 +46,7 @@ PARTED = re.compile("[" + re.escape("".join(c for c in map(chr, range(1 << 16))
 LONGEST = 24  # more characters than this hold several words
 TOP = 3
 FEATURES = 2 * TOP + 1
+ENDS = [f"|{min(n, 12)}" for n in range(41)]  # a word's length, as its beginnings carry it
 ODD = np.random.default_rng(1).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -66,10 +68,13 @@ def letter_triples(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SIZE**3, np.int64)
         for batch in batches:
-            joined = "  ".join(batch["t"]).encode("latin-1", "replace")
-            for at in range(0, len(joined), 1 << 20):
-                ids = table[np.frombuffer(joined[max(at - 2, 0):at + (1 << 20)], np.uint8)]
-                total += np.bincount((ids[:-2] * SIZE + ids[1:-1]) * SIZE + ids[2:], minlength=SIZE**3)
+            before = b""
+            for first in range(0, len(batch), 100):  # a few texts at a time, so that little memory is needed
+                joined = before + "  ".join(batch["t"].iloc[first:first + 100]).encode("latin-1", "replace")
+                for at in range(0, len(joined), 1 << 18):
+                    ids = table[np.frombuffer(joined[max(at - 2, 0):at + (1 << 18)], np.uint8)]
+                    total += np.bincount((ids[:-2] * SIZE + ids[1:-1]) * SIZE + ids[2:], minlength=SIZE**3)
+                before = joined[-2:] + b"  "
         at = np.flatnonzero(total)
         yield pd.DataFrame({"triple": at, "n": total[at]})
 
@@ -106,19 +111,22 @@ def common_words(docs: DataFrame, most: int = 50_000) -> Lexicon:
         for batch in batches:
             for text in batch["t"]:
                 found.update(text.lower().split())
-                if len(found) > 500_000:
+                if len(found) > 100_000:
                     yield table(found)
                     found = Counter()
         yield table(found)
 
     def table(found: Counter) -> pd.DataFrame:
         rows = [(w, n) for w, n in found.items() if len(w) <= LONGEST and LATIN.issuperset(w)]
+        rows.append((None, sum(n for _, n in rows)))  # all words together
         return pd.DataFrame(rows, columns=["word", "n"], dtype=object)
 
     texts = docs.select(F.col("text").alias("t")).where("t is not null")
-    words = stored(texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "toxicity-words")
-    total = words.agg(F.sum("n")).first()[0] or 1
-    return Lexicon({r.word: r.n for r in words.where("n > 2").orderBy(F.desc("n"), "word").limit(most).collect()}, total)
+    words = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = words.where("n > 2 or word is null").orderBy(F.desc("n"), "word").limit(most + 1)
+    found = {r.word: r.n for r in top.collect()}
+    total = found.pop(None, 0) or 1
+    return Lexicon(found, total)
 
 
 def _text(link: tuple | None) -> str:
@@ -197,10 +205,12 @@ class Reader:
     """
 
     def __init__(self, model: np.ndarray, lexicon: Lexicon, known: dict | None = None):
-        self.model, self.lexicon, self.known = model.tolist(), lexicon, known
+        self.model, self.lexicon = model.tolist(), lexicon
+        self.known = None if known is None else {p: p for p in known}  # all words share one copy of each part
         self.seen: dict[str, tuple[str, ...]] = {}
         self.empty: set[str] = set()  # words seen that have no part that counts
-        self.begun = None if known is None else {p[:3] for p in known}
+        # The parts of one word share its first three letters and its length.
+        self.begun = None if known is None else {p[:3] + (p[p.index("|"):] if "|" in p else ENDS[len(p)]) for p in known}
         q = np.arange(1, SIZE)
         twice = model[:, q, q][:, :, None] + model[q, q][None]
         signs = " " + LETTERS
@@ -209,11 +219,16 @@ class Reader:
     def parts(self, written: str) -> tuple[str, ...]:
         """Each word, and its beginnings together with its length: inflected forms share these."""
         found: list[str] = []
-        for word in self.words(written):
-            if 2 < len(word) <= 40:
-                n = min(len(word), 12)
-                found += [word, *[f"{word[:k]}|{n}" for k in (3, 4, 5, 6) if n > k]]
-        return tuple(found if self.known is None else [p for p in found if p in self.known])
+        begun, word = self.begun, written.strip(PLAIN_EDGE)
+        alone = word.isalpha() and len(word) <= LONGEST and not DOUBLED.search(word)
+        for word in (word,) if alone else self.words(written):
+            size = len(word)
+            if 2 < size <= 40:
+                end = ENDS[size]
+                if begun is None or word[:3] + end in begun or "|" in word:
+                    found.append(word)
+                    found += [word[:k] + end for k in (3, 4, 5, 6) if size > k]
+        return tuple(found if self.known is None else [self.known[p] for p in found if p in self.known])
 
     def words(self, written: str) -> list[str]:
         """The words that something written without a gap, or as letters set apart by spaces, can mean."""
@@ -257,7 +272,7 @@ class Reader:
     def read(self, text: str | None) -> set[str]:
         written = (text or "").lower().split()
         words = set(written)
-        single = bytes([len(w) == 1 for w in written])
+        single = bytes(map((1).__eq__, map(len, written)))
         at = single.find(b"\1\1\1")
         while at >= 0:  # letters set apart, up to the next longer word
             end = single.find(b"\0", at)
@@ -265,16 +280,12 @@ class Reader:
             words.add(" ".join(written[at:end]))
             at = single.find(b"\1\1\1", end)
         found: set[str] = set()
-        seen, empty, begun = self.seen, self.empty, self.begun
+        seen, empty = self.seen, self.empty
         for word in words - empty:
             parts = seen.get(word)
             if parts is None:
-                # A plain word begins like its parts, also with doubled letters left out after the third.
-                if (begun is not None and word[:3] not in begun and 3 < len(word) <= LONGEST and word.isalpha()
-                        and word[0] != word[1] != word[2] != word[3]):
-                    continue
                 parts = self.parts(word)
-                if len(seen) + len(empty) > 400_000:
+                if len(seen) > 250_000 or len(empty) > 300_000:
                     seen.clear()
                     empty.clear()
                 if parts:
@@ -294,13 +305,22 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, base: float) -> tuple[np.nda
     return np.maximum(odds, 0), np.where(share > base, np.maximum(sure, 0), 0)
 
 
-def _summary(toxic: np.ndarray, clean: np.ndarray, base: float) -> np.ndarray:
+def _columns(counts: dict[str, tuple[int, int]]) -> np.ndarray:
+    return np.array(list(counts.values()), float).reshape(-1, 2).T
+
+
+def _weighed(toxic: np.ndarray, clean: np.ndarray, base: float) -> list[tuple[float, float]]:
+    """Both kinds of evidence of each part, worked out once for all texts."""
+    return list(zip(*[np.log1p(x).tolist() for x in _evidence(np.maximum(toxic, 0), np.maximum(clean, 0), base)], strict=True))
+
+
+def _summary(weighed: list[tuple[float, float]]) -> np.ndarray:
     """The strongest evidence in one document, as inputs of the last step."""
     row = np.zeros(FEATURES)
     row[-1] = 1
-    for k, values in enumerate(_evidence(toxic, clean, base)):
-        top = np.sort(values)[::-1][:TOP]
-        row[k * TOP:k * TOP + len(top)] = np.log1p(top)
+    for k, values in enumerate(zip(*weighed, strict=True)):
+        top = sorted(values, reverse=True)[:TOP]
+        row[k * TOP:k * TOP + len(top)] = top
     return row
 
 
@@ -319,38 +339,42 @@ def _signature(shingles: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(row.tobytes(), k) >> 1 for k, row in enumerate(least.astype("<u8").reshape(16, 4))]
 
 
-def first_copies(texts: DataFrame, similar: float = 0.8) -> DataFrame:
-    """The ids of ``texts`` (doc_id, text) that are no near copy of an earlier one, as a column ``doc_id``.
+def near_copies(texts: DataFrame, similar: float = 0.8) -> DataFrame:
+    """The ids of ``texts`` (doc_id, text) that are near copies of an earlier one, as a column ``doc_id``.
 
     A near copy has at least the share ``similar`` of both texts' shingles in
     common.  Each text is compared with the first one under each value of its
-    signature, so the work grows with the texts and not with their pairs.
+    signature, so the work grows with the texts and not with their pairs.  Only
+    texts that share a value are read again for their shingles.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_shingles(t) for t in batch.text]
-            yield pd.DataFrame({"doc_id": batch.doc_id, "s": [_signature(x) for x in found],
-                                "shingles": [np.unique((x >> np.uint64(32)).astype("<u4")).tobytes() for x in found]})
+            yield pd.DataFrame({"doc_id": batch.doc_id, "s": [_signature(_shingles(t)) for t in batch.text]})
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch.doc_id, "shingles": [
+                np.unique((_shingles(t) >> np.uint64(32)).astype("<u4")).tobytes() for t in batch.text]})
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), similar) >= similar
                           for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    signed = stored(texts.select("doc_id", "text").mapInPandas(sign, "doc_id long, s array<long>, shingles binary"),
-                    "toxicity-signatures")
+    texts = texts.select("doc_id", "text")
+    signed = stored(texts.mapInPandas(sign, "doc_id long, s array<long>"), "toxicity-signatures")
     values = signed.select("doc_id", F.explode("s").alias("value"))
     first = values.groupBy("value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = values.join(first, "value").where("doc_id > first").select("doc_id", "first").distinct()
-    earlier = signed.select(F.col("doc_id").alias("first"), F.col("shingles").alias("others"))
-    compared = pairs.join(signed.select("doc_id", "shingles"), "doc_id").join(earlier, "first")
-    copies = compared.where(alike("shingles", "others")).select("doc_id").distinct()
-    return signed.select("doc_id").distinct().join(copies, "doc_id", "left_anti")
+    pairs = stored(values.join(first, "value").where("doc_id > first").select("doc_id", "first").distinct(), "toxicity-pairs")
+    paired = pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
+    cuts = stored(only(texts, paired).mapInPandas(cut, "doc_id long, shingles binary"), "toxicity-shingles")
+    earlier = cuts.select(F.col("doc_id").alias("first"), F.col("shingles").alias("others"))
+    return pairs.join(cuts, "doc_id").join(earlier, "first").where(alike("shingles", "others")).select("doc_id").distinct()
 
 
 def without_near_copies(texts: DataFrame, similar: float = 0.8) -> set[int]:
-    """The ids that ``first_copies`` finds, as a set, for a few texts."""
-    return {r.doc_id for r in first_copies(texts, similar).collect()}
+    """The ids of a few texts, except those that ``near_copies`` finds."""
+    return {r.doc_id for r in without(texts, near_copies(texts, similar)).select("doc_id").collect()}
 
 
 def _similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -369,11 +393,11 @@ class ToxicityModel:
         self.letters, self.lexicon, self.counts, self.base, self.beta = letters, lexicon, counts, base, beta
 
     def scorer(self):
-        reader, none = Reader(self.letters, self.lexicon, self.counts), (0, 0)
+        reader = Reader(self.letters, self.lexicon, self.counts)
+        weighed = dict(zip(self.counts, _weighed(*_columns(self.counts), self.base), strict=True))
 
         def score(text: str | None) -> float:
-            pairs = np.array([self.counts[p] for p in reader.read(text)] or [none], float)
-            return float(1 / (1 + math.exp(-_summary(pairs[:, 0], pairs[:, 1], self.base) @ self.beta)))
+            return float(1 / (1 + math.exp(-_summary([weighed[p] for p in reader.read(text)]) @ self.beta)))
 
         return score
 
@@ -392,32 +416,39 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label:
     spark = docs.sparkSession
     letters = letter_model(letter_triples(docs))
     words = spark.sparkContext.broadcast(common_words(docs))
-    labelled = stored(docs.select("doc_id", "text").join(known_labels(labels, label, usable), "doc_id"), "toxicity-labelled")
-    alone = stored(first_copies(labelled), "toxicity-first-copies")
-    texts = labelled.join(alone, "doc_id")
+    known = known_labels(labels, label, usable)
+    # Labels are as many as texts: merged at every size, neither side has to fit into memory.
+    likely = marked(docs.select("doc_id", "text"), known, "likely").where("likely").drop("likely")
+    labelled = stored(likely.join(known.hint("merge"), "doc_id"), "toxicity-labelled")
+    texts = without(labelled, stored(near_copies(labelled), "toxicity-near-copies"))
     toxic, n = texts.agg(F.count_if(F.col("y") == 1), F.count("*")).first()
     base = (toxic + 0.5) / (n + 1)
     if not 0 < toxic < n:
         return ToxicityModel(letters, words.value, {}, base, np.r_[np.zeros(FEATURES - 1), math.log(base / (1 - base))])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader, found = Reader(letters, words.value), (Counter(), Counter())
-        for batch in batches:
-            for text, y in zip(batch.text, batch.y, strict=True):
-                found[y == 1].update(reader.read(text))
-                if len(found[0]) + len(found[1]) > 1_000_000:
-                    yield table(found)
-                    found = (Counter(), Counter())
-        yield table(found)
-
-    def table(found: tuple[Counter, Counter]) -> pd.DataFrame:
-        parts = list(found[0].keys() | found[1].keys())
-        return pd.DataFrame({"part": pd.Series(parts, dtype=object), "toxic": [found[1][p] for p in parts], "clean": [found[0][p] for p in parts]})
-
-    totals = (texts.select("text", "y").mapInPandas(count, "part string, toxic long, clean long").groupBy("part")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where((F.col("toxic") >= max(2, math.ceil(least_share * n)))
-                     & (F.col("toxic") > 1.5 * base * (F.col("toxic") + F.col("clean")))))
+    def parts(of: DataFrame, name: str, among: Broadcast | None = None) -> DataFrame:
+        """In how many texts each part occurs; only parts in ``among``, if given."""
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            reader, found = Reader(letters, words.value, among and among.value), Counter()
+            for batch in batches:
+                for text in batch.text:
+                    found.update(reader.read(text))
+                    if len(found) > 200_000:
+                        yield table(found)
+                        found = Counter()
+            yield table(found)
+
+        def table(found: Counter) -> pd.DataFrame:
+            return pd.DataFrame({"part": pd.Series(list(found), dtype=object), name: list(found.values())})
+
+        return of.select("text").mapInPandas(count, f"part string, {name} long").groupBy("part").agg(F.sum(name).alias(name))
+
+    # Toxic texts are few and decide which parts can tell something; only these are counted in the many clean ones.
+    is_toxic = F.col("y").eqNullSafe(1)
+    often = stored(parts(texts.where(is_toxic), "toxic").where(F.col("toxic") >= max(2, math.ceil(least_share * n))), "toxicity-parts")
+    candidates = spark.sparkContext.broadcast(dict.fromkeys(r.part for r in often.select("part").collect()))
+    totals = (often.join(parts(texts.where(~is_toxic), "clean", candidates), "part", "left").fillna(0, ["clean"])
+              .where(F.col("toxic") > 1.5 * base * (F.col("toxic") + F.col("clean"))))
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     sure = F.col("toxic") * F.ln(share / base) + F.when(share < 1, F.col("clean") * F.ln((1 - share) / (1 - base))).otherwise(0)
     totals = totals.where(sure >= math.log(n) / 2)
@@ -426,12 +457,14 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label:
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(letters, words.value, model.value)
+        toxic, clean = _columns(model.value)
+        # Without a text's own share of the counts, else it would vouch for itself.
+        others = [dict(zip(model.value, _weighed(*x, base), strict=True)) for x in ((toxic, clean - 1), (toxic - 1, clean))]
         for batch in batches:
             rows = []
             for text, y in zip(batch.text, batch.y, strict=True):
-                pairs = np.array([model.value[p] for p in reader.read(text)] or [(0, 0)], float)
-                pairs[:, 0 if y == 1 else 1] -= 1  # its own share of the counts, else it would vouch for itself
-                rows.append((float(y == 1), _summary(*np.maximum(pairs, 0).T, base)[:-1]))
+                weighed = others[y == 1]
+                rows.append((float(y == 1), _summary([weighed[p] for p in reader.read(text)])[:-1]))
             yield pd.DataFrame(rows, columns=["y", "x"])
 
     rows = stored(texts.select("text", "y").mapInPandas(summarise, "y double, x array<double>"), "toxicity-evidence")
