@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from staystar.plans import warehouse
+from staystar.plans import silver, warehouse
 from staystar.streaming import extracts
 from tests.rows import LANDED, listing_line, listings_df
 
@@ -46,3 +46,21 @@ def test_landed_lines_are_not_gathered_by_load(spark):
 
 def test_lines_are_not_gathered_by_file(spark):
     assert "SortMergeJoin" not in _without_size_guess(spark, warehouse.latest_file_loads, listings_df(spark, [listing_line("1")]))
+
+
+def test_stored_and_new_rows_are_merged_in_one_step(spark, tmp_path):
+    steps = []
+
+    def merge(rows):
+        steps.append(rows)
+        return rows.distinct()
+
+    for name in ("a", "b"):
+        extracts.merge_by_month(spark.createDataFrame([(202005, name)], "month int, name string"), str(tmp_path), merge)
+    assert len(steps) == 2
+
+
+def test_latest_observation_is_chosen_before_the_shuffle(spark):
+    lines = silver.typed_lines(listings_df(spark, [listing_line("1")]))
+    plan = extracts.latest_observations(lines, ["listing_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "Aggregate" not in plan
